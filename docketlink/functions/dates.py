@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .text import trim_text
+
 # Year-first layouts: 2016-03-04, 20160304 and 2016/03/04 (one separator kind per value).
 YMD_PATTERN = r"^(\d{4})([-/]?)(\d{2})\2(\d{2})$"
 
@@ -56,7 +58,7 @@ def parse_date_mdy(col: Column | str, pivot: int = 69) -> Column:
     Two-digit years from ``pivot`` to 99 mean 19xx, the rest 20xx. Text that is
     not a valid calendar date (``00/00/0000``, ``13/45/2016``) and null give null.
     """
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    c = trim_text(F.col(col) if isinstance(col, str) else col)
     year = expand_two_digit_year(F.regexp_extract(c, MDY_PATTERN, 3), pivot)
     parsed = _iso_date(
         year, F.regexp_extract(c, MDY_PATTERN, 1), F.regexp_extract(c, MDY_PATTERN, 2)
@@ -66,7 +68,7 @@ def parse_date_mdy(col: Column | str, pivot: int = 69) -> Column:
 
 def mdy_year(col: Column | str, pivot: int = 69) -> Column:
     """The year of a month-first date text (two-digit years expanded), null if not that layout."""
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    c = trim_text(F.col(col) if isinstance(col, str) else col)
     year = expand_two_digit_year(F.regexp_extract(c, MDY_PATTERN, 3), pivot)
     return F.when(c.rlike(MDY_PATTERN), year.cast("int"))
 

@@ -320,7 +320,7 @@ def _violation_case_stats(profile: DataFrame) -> DataFrame:
     )
 
 
-def _located_violation_stats(t: StudyTables) -> DataFrame:
+def located_violation_case_stats(t: StudyTables) -> DataFrame:
     def build() -> DataFrame:
         cases = _with_filing_date(prepare_cases(t))
         return _violation_case_stats(violation_profile(cases, extract_violations(t)))
@@ -328,7 +328,7 @@ def _located_violation_stats(t: StudyTables) -> DataFrame:
     return t.stage("located_violation_stats", build)
 
 
-def _sample_violation_stats(t: StudyTables) -> DataFrame:
+def sample_violation_case_stats(t: StudyTables) -> DataFrame:
     def build() -> DataFrame:
         cases = _with_filing_date(sample_case_rows(t))
         return _violation_case_stats(violation_profile(cases, extract_violations(t)))
@@ -346,7 +346,7 @@ def _complaint_case_stats(profile: DataFrame) -> DataFrame:
     )
 
 
-def _located_complaint_stats(t: StudyTables) -> DataFrame:
+def located_complaint_case_stats(t: StudyTables) -> DataFrame:
     def build() -> DataFrame:
         cases = _with_filing_date(prepare_cases(t))
         return _complaint_case_stats(complaint_profile(cases, extract_complaints(t)))
@@ -354,7 +354,7 @@ def _located_complaint_stats(t: StudyTables) -> DataFrame:
     return t.stage("located_complaint_stats", build)
 
 
-def _sample_complaint_stats(t: StudyTables) -> DataFrame:
+def sample_complaint_case_stats(t: StudyTables) -> DataFrame:
     def build() -> DataFrame:
         cases = _with_filing_date(sample_case_rows(t))
         return _complaint_case_stats(complaint_profile(cases, extract_complaints(t)))
@@ -373,7 +373,7 @@ def serious_open_at_filing(t: StudyTables) -> DataFrame:
     duration (certify-by minus notice) and mean age at filing of those
     violations. Repeated case or violation rows count each time.
     """
-    s = _located_violation_stats(t)
+    s = located_violation_case_stats(t)
     return s.where((F.col("open_b") + F.col("open_c")) > 0).select(
         ID,
         F.col("open_a").alias("n_a_viols"),
@@ -391,7 +391,7 @@ def violation_burden(t: StudyTables) -> DataFrame:
     Cases whose only violations have a class other than A, B or C stay, with a
     total of 0; ages at filing can be negative.
     """
-    s = _located_violation_stats(t)
+    s = located_violation_case_stats(t)
     return s.where(F.col("m_class") > 0).select(
         ID,
         F.col("all_a").alias("n_a_viols"),
@@ -410,7 +410,7 @@ def violation_stats(t: StudyTables) -> DataFrame:
     Duration means weight each case equally (mean of per-case means). The
     per-class means come from :func:`violation_burden`'s rows.
     """
-    s = _located_violation_stats(t)
+    s = located_violation_case_stats(t)
     open_mean_days = _ratio(F.col("open_sum_days"), F.col("open_cnt_days"))
     open_mean_upto = _ratio(F.col("open_sum_upto"), F.col("open_cnt_upto"))
     burden = F.col("m_class") > 0
@@ -431,7 +431,7 @@ def violation_stats(t: StudyTables) -> DataFrame:
 @study_query
 def violation_match_coverage(t: StudyTables) -> DataFrame:
     """Located case ids with and without any violation in their building and unit."""
-    s = _located_violation_stats(t)
+    s = located_violation_case_stats(t)
     return s.groupBy((F.col("m_any") > 0).alias("has_violation")).agg(
         F.count(F.lit(1)).alias("n_cases")
     )
@@ -444,7 +444,7 @@ def case_complaint_counts(t: StudyTables) -> DataFrame:
     Strict: a case id with any case row that had no complaint in its band has
     null counts. A complaint on the filing day counts in both.
     """
-    s = _located_complaint_stats(t)
+    s = located_complaint_case_stats(t)
     strict = F.col("unmatched_rows") == 0
     return s.select(
         ID,
@@ -468,13 +468,13 @@ def _complaint_summary(s: DataFrame) -> DataFrame:
 @study_query
 def complaint_stats(t: StudyTables) -> DataFrame:
     """One row: located cases with complaints before and after filing (counts of cases)."""
-    return _complaint_summary(_located_complaint_stats(t))
+    return _complaint_summary(located_complaint_case_stats(t))
 
 
 @study_query
 def complaint_match_coverage(t: StudyTables) -> DataFrame:
     """Located case ids with and without any complaint within a year of filing."""
-    s = _located_complaint_stats(t)
+    s = located_complaint_case_stats(t)
     return s.groupBy((F.col("kept") > 0).alias("has_complaint")).agg(
         F.count(F.lit(1)).alias("n_cases")
     )
@@ -487,7 +487,7 @@ def sample_violation_counts(t: StudyTables) -> DataFrame:
     cat1-cat3 count B/C violations with that flag, null when a flag is unknown
     (the filing date did not parse); avg_days_open is their strict mean duration.
     """
-    s = _sample_violation_stats(t)
+    s = sample_violation_case_stats(t)
     return s.where(F.col("bc_n") > 0).select(
         ID,
         F.col("all_b").alias("n_b_viols"),
@@ -502,7 +502,7 @@ def sample_violation_counts(t: StudyTables) -> DataFrame:
 @study_query
 def sample_violation_stats(t: StudyTables) -> DataFrame:
     """One row: violation prevalence at filing and mean durations over the general sample."""
-    s = _sample_violation_stats(t)
+    s = sample_violation_case_stats(t)
     n = F.count(F.lit(1))
     counted = F.col("bc_n") > 0
     return s.agg(
@@ -523,7 +523,7 @@ def sample_complaint_counts(t: StudyTables) -> DataFrame:
 
     A complaint on the filing day counts in both, so twice in the total.
     """
-    s = _sample_complaint_stats(t)
+    s = sample_complaint_case_stats(t)
     strict = F.col("unmatched_rows") == 0
     return s.select(
         ID,
@@ -536,7 +536,7 @@ def sample_complaint_counts(t: StudyTables) -> DataFrame:
 @study_query
 def sample_complaint_stats(t: StudyTables) -> DataFrame:
     """One row: sample cases with complaints before and after filing (counts of cases)."""
-    return _complaint_summary(_sample_complaint_stats(t))
+    return _complaint_summary(sample_complaint_case_stats(t))
 
 
 # --------------------------------------------------------------------------- samples
