@@ -19,26 +19,15 @@ YMD_PATTERN = r"^(\d{4})([-/]?)(\d{2})\2(\d{2})$"
 MDY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}|\d{2})$"
 
 
-def _iso_date(year: Column, month: Column, day: Column) -> Column:
-    """Build a date from text parts, null when the parts are not a calendar date."""
-    iso = F.concat_ws(
-        "-", F.lpad(year, 4, "0"), F.lpad(month, 2, "0"), F.lpad(day, 2, "0")
-    )
-    return F.try_to_date(iso, "yyyy-MM-dd")
-
-
 def parse_date_ymd(col: Column | str) -> Column:
     """Parse a year-first date (``YYYY-MM-DD``, ``YYYYMMDD`` or ``YYYY/MM/DD``).
 
     Anything else, including impossible dates such as 2016-02-30, gives null.
+    One guard regex checks the layout; the date itself is read by Spark's
+    native formatter, which rejects impossible calendar dates.
     """
     c = F.col(col) if isinstance(col, str) else col
-    parsed = _iso_date(
-        F.regexp_extract(c, YMD_PATTERN, 1),
-        F.regexp_extract(c, YMD_PATTERN, 3),
-        F.regexp_extract(c, YMD_PATTERN, 4),
-    )
-    return F.when(c.rlike(YMD_PATTERN), parsed)
+    return F.when(c.rlike(YMD_PATTERN), F.try_to_date(F.translate(c, "-/", ""), "yyyyMMdd"))
 
 
 def expand_two_digit_year(year: Column, pivot: int = 69) -> Column:
@@ -48,7 +37,6 @@ def expand_two_digit_year(year: Column, pivot: int = 69) -> Column:
         F.when(F.length(year) == 4, y)
         .when(y >= pivot, y + 1900)
         .otherwise(y + 2000)
-        .cast("string")
     )
 
 
@@ -59,18 +47,18 @@ def parse_date_mdy(col: Column | str, pivot: int = 69) -> Column:
     not a valid calendar date (``00/00/0000``, ``13/45/2016``) and null give null.
     """
     c = trim_text(F.col(col) if isinstance(col, str) else col)
-    year = expand_two_digit_year(F.regexp_extract(c, MDY_PATTERN, 3), pivot)
-    parsed = _iso_date(
-        year, F.regexp_extract(c, MDY_PATTERN, 1), F.regexp_extract(c, MDY_PATTERN, 2)
-    )
+    four_digit_year = F.length(F.substring_index(c, "/", -1)) == 4
+    short = F.try_to_date(c, "M/d/yy")
+    short = F.when(F.year(short) >= 2000 + pivot, F.add_months(short, -1200)).otherwise(short)
+    parsed = F.when(four_digit_year, F.try_to_date(c, "M/d/yyyy")).otherwise(short)
     return F.when(c.rlike(MDY_PATTERN), parsed)
 
 
 def mdy_year(col: Column | str, pivot: int = 69) -> Column:
     """The year of a month-first date text (two-digit years expanded), null if not that layout."""
     c = trim_text(F.col(col) if isinstance(col, str) else col)
-    year = expand_two_digit_year(F.regexp_extract(c, MDY_PATTERN, 3), pivot)
-    return F.when(c.rlike(MDY_PATTERN), year.cast("int"))
+    year = F.substring_index(c, "/", -1)
+    return F.when(c.rlike(MDY_PATTERN), expand_two_digit_year(year, pivot))
 
 
 def days_between(later: Column | str, earlier: Column | str) -> Column:

@@ -54,9 +54,13 @@ def parse_currency(col: Column | str) -> Column:
     return parse_number(F.regexp_replace(_col(col), r"[\$,\s]", ""))
 
 
+# Characters trimmed as white space: blank, tab, line feed, carriage return, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trim_text(col: Column | str) -> Column:
     """Trim surrounding white space (blanks, tabs and line breaks)."""
-    return F.regexp_replace(_col(col), r"^\s+|\s+$", "")
+    return F.trim(_col(col), F.lit(WHITE_SPACE))
 
 
 def nullify_tokens(col: Column | str, tokens: list[str] | tuple[str, ...]) -> Column:

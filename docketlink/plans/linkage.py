@@ -221,7 +221,21 @@ def _wsum(weight: Column, cond: Column, value: Column | None = None) -> Column:
     return F.coalesce(F.sum(F.when(cond, term)), F.lit(0))
 
 
-def violation_profile(cases: DataFrame, violations: DataFrame) -> DataFrame:
+def _restrict_to_keys(events: DataFrame, keys: DataFrame) -> DataFrame:
+    """Events of the (bbl, unit) keys present among ``keys`` only (a semi-join).
+
+    Used when the cases are a small sample: the event table is cut down to the
+    sample's units before it is collapsed. Spark broadcasts the key list when
+    its measured size is under the broadcast threshold and shuffles otherwise.
+    """
+    k = keys.select(F.col("bbl").alias("__r_bbl"), F.col("std_apt").alias("__r_apt")).distinct()
+    cond = (events["bbl"] == k["__r_bbl"]) & (events["apartment"] == k["__r_apt"])
+    return events.join(k, cond, "left_semi")
+
+
+def violation_profile(
+    cases: DataFrame, violations: DataFrame, restrict: bool = False
+) -> DataFrame:
     """Per case row, weighted counts and duration sums over its matching violations.
 
     ``cases`` needs the id, bbl, std_apt and a parsed file_date. Columns:
@@ -230,8 +244,11 @@ def violation_profile(cases: DataFrame, violations: DataFrame) -> DataFrame:
     and cls_{sum,cnt}_{days,upto} (duration sums and counts over open A-C
     matches and over matches with a class), and over B/C matches: bc_n,
     bc_cat{1,2,3}, bc_null{1,2,3} (flags unknown), bc_sum_days, bc_cnt_days.
+    With ``restrict``, violations are first cut down to the cases' units.
     """
     rows, keys = _case_keys(cases)
+    if restrict:
+        violations = _restrict_to_keys(violations, keys)
     groups = (
         violations.where(F.col("bbl").isNotNull() & F.col("apartment").isNotNull())
         .groupBy("bbl", "apartment", "violation_class", "nov_issued_dt", "orig_cert_by_dt")
@@ -274,12 +291,17 @@ def violation_profile(cases: DataFrame, violations: DataFrame) -> DataFrame:
     return _join_back(rows, profile)
 
 
-def complaint_profile(cases: DataFrame, complaints: DataFrame) -> DataFrame:
+def complaint_profile(
+    cases: DataFrame, complaints: DataFrame, restrict: bool = False
+) -> DataFrame:
     """Per case row, the number of complaints kept in its band and before/after counts.
 
-    Columns: kept (complaints within a year of filing), before, after.
+    Columns: kept (complaints within a year of filing), before, after. With
+    ``restrict``, complaints are first cut down to the cases' units.
     """
     rows, keys = _case_keys(cases)
+    if restrict:
+        complaints = _restrict_to_keys(complaints, keys)
     groups = (
         complaints.where(F.col("bbl").isNotNull() & F.col("apartment").isNotNull())
         .groupBy("bbl", "apartment", "rec_dt")
@@ -331,7 +353,7 @@ def located_violation_case_stats(t: StudyTables) -> DataFrame:
 def sample_violation_case_stats(t: StudyTables) -> DataFrame:
     def build() -> DataFrame:
         cases = _with_filing_date(sample_case_rows(t))
-        return _violation_case_stats(violation_profile(cases, extract_violations(t)))
+        return _violation_case_stats(violation_profile(cases, extract_violations(t), restrict=True))
 
     return t.stage("sample_violation_case_stats", build)
 
@@ -357,7 +379,7 @@ def located_complaint_case_stats(t: StudyTables) -> DataFrame:
 def sample_complaint_case_stats(t: StudyTables) -> DataFrame:
     def build() -> DataFrame:
         cases = _with_filing_date(sample_case_rows(t))
-        return _complaint_case_stats(complaint_profile(cases, extract_complaints(t)))
+        return _complaint_case_stats(complaint_profile(cases, extract_complaints(t), restrict=True))
 
     return t.stage("sample_complaint_case_stats", build)
 
