@@ -11,15 +11,24 @@ Fisher odds ratio, which need root finding, run in Arrow-batched pandas code.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions import special
 from ..functions.special import NoncentralHypergeometric, t_ppf
 
+# The pandas code below runs in Python workers. Shipping it (and the NumPy
+# distribution functions it calls) by value means executors need only NumPy and
+# pandas, not this package, on their path.
+cloudpickle.register_pickle_by_value(special)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _BETA = "org.apache.commons.math3.special.Beta"
 _GAMMA = "org.apache.commons.math3.special.Gamma"
 
