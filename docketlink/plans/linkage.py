@@ -192,27 +192,35 @@ def sample_complaint_detail(t: StudyTables) -> DataFrame:
 # --------------------------------------------------------------------------- collapsed profiles
 
 
+# Stand-in day number for an unknown filing date, so that the date can be a plain join key.
+_NO_DATE = -(2**31)
+
+
+def _date_key(col: str = "file_date") -> Column:
+    return F.coalesce(F.unix_date(F.col(col)), F.lit(_NO_DATE))
+
+
 def _case_keys(cases: DataFrame) -> tuple[DataFrame, DataFrame]:
-    rows = cases.select(ID, "bbl", "std_apt", "file_date")
+    rows = cases.select(ID, "bbl", "std_apt", _date_key().alias("fkey"))
     keys = (
-        rows.where(F.col("bbl").isNotNull() & F.col("std_apt").isNotNull())
-        .select("bbl", "std_apt", "file_date")
-        .distinct()
+        cases.where(F.col("bbl").isNotNull() & F.col("std_apt").isNotNull())
+        .select("bbl", "std_apt", _date_key().alias("fkey"), "file_date")
+        .dropDuplicates(["bbl", "std_apt", "fkey"])
     )
     return rows, keys
 
 
 def _join_back(rows: DataFrame, profile: DataFrame) -> DataFrame:
     p = profile.select(
-        *[F.col(c).alias(f"__p_{c}") for c in ("bbl", "std_apt", "file_date")],
-        *[c for c in profile.columns if c not in ("bbl", "std_apt", "file_date")],
+        *[F.col(c).alias(f"__p_{c}") for c in ("bbl", "std_apt", "fkey")],
+        *[c for c in profile.columns if c not in ("bbl", "std_apt", "fkey", "file_date")],
     )
     cond = (
         (rows["bbl"] == p["__p_bbl"])
         & (rows["std_apt"] == p["__p_std_apt"])
-        & rows["file_date"].eqNullSafe(p["__p_file_date"])
+        & (rows["fkey"] == p["__p_fkey"])
     )
-    return rows.join(p, cond, "left").drop("__p_bbl", "__p_std_apt", "__p_file_date")
+    return rows.join(p, cond, "left").drop("__p_bbl", "__p_std_apt", "__p_fkey")
 
 
 def _wsum(weight: Column, cond: Column, value: Column | None = None) -> Column:
@@ -228,7 +236,7 @@ def _restrict_to_keys(events: DataFrame, keys: DataFrame) -> DataFrame:
     sample's units before it is collapsed. Spark broadcasts the key list when
     its measured size is under the broadcast threshold and shuffles otherwise.
     """
-    k = keys.select(F.col("bbl").alias("__r_bbl"), F.col("std_apt").alias("__r_apt")).distinct()
+    k = keys.select(F.col("bbl").alias("__r_bbl"), F.col("std_apt").alias("__r_apt"))
     cond = (events["bbl"] == k["__r_bbl"]) & (events["apartment"] == k["__r_apt"])
     return events.join(k, cond, "left_semi")
 
@@ -256,7 +264,7 @@ def violation_profile(
     )
     pairs = keys.join(
         groups, (keys["bbl"] == groups["bbl"]) & (keys["std_apt"] == groups["apartment"]), "inner"
-    ).select(keys["bbl"], keys["std_apt"], keys["file_date"], "violation_class",
+    ).select(keys["bbl"], keys["std_apt"], keys["fkey"], keys["file_date"], "violation_class",
              "nov_issued_dt", "orig_cert_by_dt", "m")
     f, s, e = F.col("file_date"), F.col("nov_issued_dt"), F.col("orig_cert_by_dt")
     flags = interval_flags(f, s, e)
@@ -287,7 +295,7 @@ def violation_profile(
         _wsum(m, bc & days.isNotNull(), days).alias("bc_sum_days"),
         _wsum(m, bc & days.isNotNull()).alias("bc_cnt_days"),
     ]
-    profile = pairs.groupBy("bbl", "std_apt", "file_date").agg(*aggs)
+    profile = pairs.groupBy("bbl", "std_apt", "fkey").agg(*aggs)
     return _join_back(rows, profile)
 
 
@@ -313,10 +321,10 @@ def complaint_profile(
         (keys["bbl"] == groups["bbl"]) & (keys["std_apt"] == groups["apartment"])
         & band_condition(f, r),
         "inner",
-    ).select(keys["bbl"], keys["std_apt"], keys["file_date"], groups["rec_dt"], "m")
+    ).select(keys["bbl"], keys["std_apt"], keys["fkey"], keys["file_date"], groups["rec_dt"], "m")
     flags = band_flags(F.col("file_date"), F.col("rec_dt"))
     m = F.col("m")
-    profile = pairs.groupBy("bbl", "std_apt", "file_date").agg(
+    profile = pairs.groupBy("bbl", "std_apt", "fkey").agg(
         F.sum(m).alias("kept"),
         _wsum(m, flags["cat1"]).alias("before"),
         _wsum(m, flags["cat2"]).alias("after"),
@@ -334,7 +342,7 @@ def _ratio(num: Column, den: Column) -> Column:
 
 def _violation_case_stats(profile: DataFrame) -> DataFrame:
     """Per case id sums of the violation profile columns."""
-    cols = [c for c in profile.columns if c not in (ID, "bbl", "std_apt", "file_date")]
+    cols = [c for c in profile.columns if c not in (ID, "bbl", "std_apt", "fkey")]
     return profile.groupBy(ID).agg(
         *[F.sum(_z(c)).alias(c) for c in cols],
         F.count(F.lit(1)).alias("n_rows"),
