@@ -26,11 +26,13 @@ from ..operators.link import (
     band_condition,
     band_flags,
     interval_flags,
+    YEAR_DAYS,
     override_join,
     restore_unmatched,
     unit_match_join,
 )
 from ..operators.sampling import sample_exact_n
+from ..operators.sweep import constant_deltas, day_span_deltas, explode_deltas, running_totals_at
 from .extracts import extract_complaints, extract_violations
 from .tables import StudyTables, study_query
 
@@ -223,112 +225,144 @@ def _join_back(rows: DataFrame, profile: DataFrame) -> DataFrame:
     return rows.join(p, cond, "left").drop("__p_bbl", "__p_std_apt", "__p_fkey")
 
 
-def _wsum(weight: Column, cond: Column, value: Column | None = None) -> Column:
-    """Sum of ``weight`` (times ``value``) over pairs where ``cond`` is true."""
-    term = weight if value is None else weight * value
-    return F.coalesce(F.sum(F.when(cond, term)), F.lit(0))
-
-
 def _restrict_to_keys(events: DataFrame, keys: DataFrame) -> DataFrame:
     """Events of the (bbl, unit) keys present among ``keys`` only (a semi-join).
 
-    Used when the cases are a small sample: the event table is cut down to the
-    sample's units before it is collapsed. Spark broadcasts the key list when
-    its measured size is under the broadcast threshold and shuffles otherwise.
+    Events of units without a case are dropped before any per-day work. Spark
+    broadcasts the key list when its measured size is under the broadcast
+    threshold; otherwise both sides shuffle on the unit, and adaptive execution
+    splits a hot unit's partition on the event side.
     """
     k = keys.select(F.col("bbl").alias("__r_bbl"), F.col("std_apt").alias("__r_apt"))
     cond = (events["bbl"] == k["__r_bbl"]) & (events["apartment"] == k["__r_apt"])
     return events.join(k, cond, "left_semi")
 
 
-def violation_profile(
-    cases: DataFrame, violations: DataFrame, restrict: bool = False
-) -> DataFrame:
-    """Per case row, weighted counts and duration sums over its matching violations.
+def _located_events(events: DataFrame, *exprs: str) -> DataFrame:
+    """Events with both keys, the unit renamed to the case side's ``std_apt``."""
+    return events.where(F.col("bbl").isNotNull() & F.col("apartment").isNotNull()).selectExpr(
+        "bbl", "apartment AS std_apt", *exprs
+    )
+
 
-    ``cases`` needs the id, bbl, std_apt and a parsed file_date. Columns:
-    m_any (matches), m_class (matches with a class), all_{a,b,c} (matches per
-    class), open_{a,b,c} (open at filing per class), open_{sum,cnt}_{days,upto}
-    and cls_{sum,cnt}_{days,upto} (duration sums and counts over open A-C
-    matches and over matches with a class), and over B/C matches: bc_n,
-    bc_cat{1,2,3}, bc_null{1,2,3} (flags unknown), bc_sum_days, bc_cnt_days.
-    With ``restrict``, violations are first cut down to the cases' units.
+# Per-unit violation counts that do not depend on the filing day, as SQL over
+# one violation (s, e: notice and certify-by day numbers).
+_VIOLATION_CONSTANTS = {
+    "m_any": "1",
+    "m_class": "int(violation_class IS NOT NULL)",
+    "all_a": "int(violation_class = 'A')",
+    "all_b": "int(violation_class = 'B')",
+    "all_c": "int(violation_class = 'C')",
+    "cls_sum_days": "CASE WHEN violation_class IS NOT NULL THEN e - s ELSE 0 END",
+    "cls_cnt_days": "int(violation_class IS NOT NULL AND e - s IS NOT NULL)",
+    "cls_sum_s": "CASE WHEN violation_class IS NOT NULL THEN s ELSE 0 END",
+    "cls_cnt_s": "int(violation_class IS NOT NULL AND s IS NOT NULL)",
+    "bc_n": "int(violation_class IN ('B', 'C'))",
+    "bc_sum_days": "CASE WHEN violation_class IN ('B', 'C') THEN e - s ELSE 0 END",
+    "bc_cnt_days": "int(violation_class IN ('B', 'C') AND e - s IS NOT NULL)",
+}
+
+
+def _violation_deltas(ev: DataFrame, span: int = YEAR_DAYS) -> DataFrame:
+    """Day deltas of every per-unit violation count (see :func:`violation_profile`).
+
+    Counts that do not depend on the filing day are constant deltas. For a
+    filing day f and a violation [s, e] (day numbers): open when s < f < e, so
+    f in [s+1, e-1]; ended in the span before when s < f and f - span < e < f,
+    so f in [max(s, e)+1, e+span-1]; began in the span after when
+    f < s < f + span and e > f, so f in [s-span+1, min(s, e)-1].
+    """
+    keys = ["bbl", "std_apt"]
+    constant = constant_deltas(ev, keys, _VIOLATION_CONSTANTS)
+    names = ("o_a", "o_b", "o_c", "o_days", "o_s", "c2", "c3")
+
+    def weights(**given: str) -> dict[str, str]:
+        return {n: given.get(n, "0") for n in names}
+
+    bc = "violation_class IN ('B', 'C')"
+    spans = explode_deltas(ev, keys, [
+        *day_span_deltas(
+            "s + 1", "e - 1",
+            weights(o_a="int(violation_class = 'A')", o_b="int(violation_class = 'B')",
+                    o_c="int(violation_class = 'C')", o_days="e - s", o_s="s"),
+            when="violation_class IN ('A', 'B', 'C')",
+        ),
+        *day_span_deltas("greatest(s, e) + 1", f"e + {span - 1}", weights(c2="1"), when=bc),
+        *day_span_deltas(f"s - {span - 1}", "least(s, e) - 1", weights(c3="1"), when=bc),
+    ])
+    return constant.unionByName(spans, allowMissingColumns=True)
+
+
+def violation_profile(cases: DataFrame, violations: DataFrame) -> DataFrame:
+    """Per case row, counts and duration sums over the violations of its building and unit.
+
+    ``cases`` needs the id, bbl, std_apt and a parsed file_date; violations
+    need both dates (the extract drops rows missing either). Columns: m_any
+    (matches), m_class (matches with a class), all_{a,b,c} (matches per class),
+    open_{a,b,c} (open at filing per class), open_{sum,cnt}_{days,upto} and
+    cls_{sum,cnt}_{days,upto} (duration and age-at-filing sums and counts over
+    open A-C matches and over matches with a class), and over B/C matches:
+    bc_n, bc_cat{1,2,3}, bc_null{1,2,3} (flags unknown: no filing date),
+    bc_sum_days, bc_cnt_days.
+
+    Everything comes from one sweep over days (see :mod:`..operators.sweep`):
+    counts that do not depend on the filing day are constant deltas, the others
+    are spans of filing days. A unit's cost is bounded by its distinct days,
+    not by violations times filing dates. Ages at filing are sums of f - s,
+    that is count * f minus the sum of notice days.
     """
     rows, keys = _case_keys(cases)
-    if restrict:
-        violations = _restrict_to_keys(violations, keys)
-    groups = (
-        violations.where(F.col("bbl").isNotNull() & F.col("apartment").isNotNull())
-        .groupBy("bbl", "apartment", "violation_class", "nov_issued_dt", "orig_cert_by_dt")
-        .agg(F.count(F.lit(1)).alias("m"))
+    ev = _located_events(
+        _restrict_to_keys(violations, keys), "violation_class",
+        "unix_date(nov_issued_dt) AS s", "unix_date(orig_cert_by_dt) AS e",
+    )
+    probes = keys.select("bbl", "std_apt", "fkey")
+    swept = running_totals_at(_violation_deltas(ev), probes, ["bbl", "std_apt"], "fkey")
+    dated = f"fkey != {_NO_DATE}"
+    open_cnt = "(o_a + o_b + o_c)"
+    profile = swept.where(F.col("m_any") > 0).selectExpr(
+        "bbl", "std_apt", "fkey", "m_any", "m_class", "all_a", "all_b", "all_c",
+        "o_a AS open_a", "o_b AS open_b", "o_c AS open_c",
+        "o_days AS open_sum_days",
+        f"{open_cnt} AS open_cnt_days",
+        f"{open_cnt} * fkey - o_s AS open_sum_upto",
+        f"{open_cnt} AS open_cnt_upto",
+        "cls_sum_days", "cls_cnt_days",
+        f"CASE WHEN {dated} THEN cls_cnt_s * fkey - cls_sum_s ELSE 0L END AS cls_sum_upto",
+        f"CASE WHEN {dated} THEN cls_cnt_s ELSE 0L END AS cls_cnt_upto",
+        "bc_n",
+        "o_b + o_c AS bc_cat1",
+        "c2 AS bc_cat2",
+        "c3 AS bc_cat3",
+        *[f"CASE WHEN {dated} THEN 0L ELSE bc_n END AS bc_null{i}" for i in (1, 2, 3)],
+        "bc_sum_days", "bc_cnt_days",
     )
-    pairs = keys.join(
-        groups, (keys["bbl"] == groups["bbl"]) & (keys["std_apt"] == groups["apartment"]), "inner"
-    ).select(keys["bbl"], keys["std_apt"], keys["fkey"], keys["file_date"], "violation_class",
-             "nov_issued_dt", "orig_cert_by_dt", "m")
-    f, s, e = F.col("file_date"), F.col("nov_issued_dt"), F.col("orig_cert_by_dt")
-    flags = interval_flags(f, s, e)
-    cls, m = F.col("violation_class"), F.col("m")
-    cat1 = F.coalesce(flags["cat1"], F.lit(False))
-    days, upto = flags["days_open"], F.datediff(f, s)
-    abc = cls.isin(*CLASSES)
-    open_abc = cat1 & abc
-    known = cls.isNotNull()
-    bc = cls.isin("B", "C")
-    aggs = [
-        F.sum(m).alias("m_any"),
-        _wsum(m, known).alias("m_class"),
-        *[_wsum(m, cls == k).alias(f"all_{k.lower()}") for k in CLASSES],
-        *[_wsum(m, cat1 & (cls == k)).alias(f"open_{k.lower()}") for k in CLASSES],
-        _wsum(m, open_abc & days.isNotNull(), days).alias("open_sum_days"),
-        _wsum(m, open_abc & days.isNotNull()).alias("open_cnt_days"),
-        _wsum(m, open_abc & upto.isNotNull(), upto).alias("open_sum_upto"),
-        _wsum(m, open_abc & upto.isNotNull()).alias("open_cnt_upto"),
-        _wsum(m, known & days.isNotNull(), days).alias("cls_sum_days"),
-        _wsum(m, known & days.isNotNull()).alias("cls_cnt_days"),
-        _wsum(m, known & upto.isNotNull(), upto).alias("cls_sum_upto"),
-        _wsum(m, known & upto.isNotNull()).alias("cls_cnt_upto"),
-        _wsum(m, bc).alias("bc_n"),
-        *[_wsum(m, bc & F.coalesce(flags[f"cat{i}"], F.lit(False))).alias(f"bc_cat{i}")
-          for i in (1, 2, 3)],
-        *[_wsum(m, bc & flags[f"cat{i}"].isNull()).alias(f"bc_null{i}") for i in (1, 2, 3)],
-        _wsum(m, bc & days.isNotNull(), days).alias("bc_sum_days"),
-        _wsum(m, bc & days.isNotNull()).alias("bc_cnt_days"),
-    ]
-    profile = pairs.groupBy("bbl", "std_apt", "fkey").agg(*aggs)
     return _join_back(rows, profile)
 
 
-def complaint_profile(
-    cases: DataFrame, complaints: DataFrame, restrict: bool = False
-) -> DataFrame:
+def _complaint_deltas(ev: DataFrame, span: int = YEAR_DAYS) -> DataFrame:
+    """Day deltas of the complaint band counts: for a complaint on day r, a filing day f
+    counts it before when f in [r, r+span], after when f in [r-span, r], kept when
+    f in [r-span, r+span]."""
+    deltas = [
+        *day_span_deltas("r", f"r + {span}", {"kept": "0", "before": "1", "after": "0"}),
+        *day_span_deltas(f"r - {span}", "r", {"kept": "0", "before": "0", "after": "1"}),
+        *day_span_deltas(f"r - {span}", f"r + {span}", {"kept": "1", "before": "0", "after": "0"}),
+    ]
+    return explode_deltas(ev, ["bbl", "std_apt"], deltas)
+
+
+def complaint_profile(cases: DataFrame, complaints: DataFrame) -> DataFrame:
     """Per case row, the number of complaints kept in its band and before/after counts.
 
-    Columns: kept (complaints within a year of filing), before, after. With
-    ``restrict``, complaints are first cut down to the cases' units.
+    Columns: kept (complaints within a year of filing), before, after; case rows
+    without a filing date get nulls. Computed by a sweep over days, so a unit's
+    cost is bounded by its distinct days.
     """
     rows, keys = _case_keys(cases)
-    if restrict:
-        complaints = _restrict_to_keys(complaints, keys)
-    groups = (
-        complaints.where(F.col("bbl").isNotNull() & F.col("apartment").isNotNull())
-        .groupBy("bbl", "apartment", "rec_dt")
-        .agg(F.count(F.lit(1)).alias("m"))
-    )
-    f, r = keys["file_date"], groups["rec_dt"]
-    pairs = keys.join(
-        groups,
-        (keys["bbl"] == groups["bbl"]) & (keys["std_apt"] == groups["apartment"])
-        & band_condition(f, r),
-        "inner",
-    ).select(keys["bbl"], keys["std_apt"], keys["fkey"], keys["file_date"], groups["rec_dt"], "m")
-    flags = band_flags(F.col("file_date"), F.col("rec_dt"))
-    m = F.col("m")
-    profile = pairs.groupBy("bbl", "std_apt", "fkey").agg(
-        F.sum(m).alias("kept"),
-        _wsum(m, flags["cat1"]).alias("before"),
-        _wsum(m, flags["cat2"]).alias("after"),
-    )
+    ev = _located_events(_restrict_to_keys(complaints, keys), "unix_date(rec_dt) AS r")
+    probes = keys.where(F.col("fkey") != _NO_DATE).select("bbl", "std_apt", "fkey")
+    profile = running_totals_at(_complaint_deltas(ev), probes, ["bbl", "std_apt"], "fkey")
     return _join_back(rows, profile)
 
 
@@ -361,7 +395,7 @@ def located_violation_case_stats(t: StudyTables) -> DataFrame:
 def sample_violation_case_stats(t: StudyTables) -> DataFrame:
     def build() -> DataFrame:
         cases = _with_filing_date(sample_case_rows(t))
-        return _violation_case_stats(violation_profile(cases, extract_violations(t), restrict=True))
+        return _violation_case_stats(violation_profile(cases, extract_violations(t)))
 
     return t.stage("sample_violation_case_stats", build)
 
@@ -387,7 +421,7 @@ def located_complaint_case_stats(t: StudyTables) -> DataFrame:
 def sample_complaint_case_stats(t: StudyTables) -> DataFrame:
     def build() -> DataFrame:
         cases = _with_filing_date(sample_case_rows(t))
-        return _complaint_case_stats(complaint_profile(cases, extract_complaints(t), restrict=True))
+        return _complaint_case_stats(complaint_profile(cases, extract_complaints(t)))
 
     return t.stage("sample_complaint_case_stats", build)
 
