@@ -30,14 +30,12 @@ FIRST_DAY = -(2**31)
 # than one per column operation.
 
 
-def constant_deltas(events: DataFrame, keys: Sequence[str], weights: dict[str, str]) -> DataFrame:
-    """One delta row per event that counts at every probe day (placed on ``FIRST_DAY``).
-
-    ``weights`` maps each delta column to a SQL expression over the event columns.
-    """
-    return events.selectExpr(
-        *keys, f"{FIRST_DAY} AS {DAY}", *[f"CAST({w} AS BIGINT) AS {n}" for n, w in weights.items()]
-    )
+def constant_delta(weights: dict[str, str]) -> str:
+    """A delta struct that counts at every probe day (placed on ``FIRST_DAY``), for
+    :func:`explode_deltas`. ``weights`` maps each delta column to a SQL expression."""
+    fields = [f"'{DAY}', {FIRST_DAY}", f"'{KEEP}', true"]
+    fields += [f"'{n}', CAST({w} AS BIGINT)" for n, w in weights.items()]
+    return f"named_struct({', '.join(fields)})"
 
 
 def day_span_deltas(

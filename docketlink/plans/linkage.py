@@ -32,7 +32,7 @@ from ..operators.link import (
     unit_match_join,
 )
 from ..operators.sampling import sample_exact_n
-from ..operators.sweep import constant_deltas, day_span_deltas, explode_deltas, running_totals_at
+from ..operators.sweep import constant_delta, day_span_deltas, explode_deltas, running_totals_at
 from .extracts import extract_complaints, extract_violations
 from .tables import StudyTables, study_query
 
@@ -203,10 +203,11 @@ def _date_key(col: str = "file_date") -> Column:
 
 
 def _case_keys(cases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Case rows (id, unit, filing day key) and their distinct located (bbl, unit, day) keys."""
     rows = cases.select(ID, "bbl", "std_apt", _date_key().alias("fkey"))
     keys = (
-        cases.where(F.col("bbl").isNotNull() & F.col("std_apt").isNotNull())
-        .select("bbl", "std_apt", _date_key().alias("fkey"), "file_date")
+        rows.where(F.col("bbl").isNotNull() & F.col("std_apt").isNotNull())
+        .select("bbl", "std_apt", "fkey")
         .dropDuplicates(["bbl", "std_apt", "fkey"])
     )
     return rows, keys
@@ -231,11 +232,11 @@ def _restrict_to_keys(events: DataFrame, keys: DataFrame) -> DataFrame:
     Events of units without a case are dropped before any per-day work. Spark
     broadcasts the key list when its measured size is under the broadcast
     threshold; otherwise both sides shuffle on the unit, and adaptive execution
-    splits a hot unit's partition on the event side.
+    splits a hot unit's partition on the event side. ``keys`` is used as it is
+    (the same plan as the sweep's probes), so Spark can reuse its exchange.
     """
-    k = keys.select(F.col("bbl").alias("__r_bbl"), F.col("std_apt").alias("__r_apt"))
-    cond = (events["bbl"] == k["__r_bbl"]) & (events["apartment"] == k["__r_apt"])
-    return events.join(k, cond, "left_semi")
+    cond = (events["bbl"] == keys["bbl"]) & (events["apartment"] == keys["std_apt"])
+    return events.join(keys, cond, "left_semi")
 
 
 def _located_events(events: DataFrame, *exprs: str) -> DataFrame:
@@ -270,17 +271,17 @@ def _violation_deltas(ev: DataFrame, span: int = YEAR_DAYS) -> DataFrame:
     filing day f and a violation [s, e] (day numbers): open when s < f < e, so
     f in [s+1, e-1]; ended in the span before when s < f and f - span < e < f,
     so f in [max(s, e)+1, e+span-1]; began in the span after when
-    f < s < f + span and e > f, so f in [s-span+1, min(s, e)-1].
+    f < s < f + span and e > f, so f in [s-span+1, min(s, e)-1]. All deltas of
+    one violation come out of a single pass over it.
     """
-    keys = ["bbl", "std_apt"]
-    constant = constant_deltas(ev, keys, _VIOLATION_CONSTANTS)
-    names = ("o_a", "o_b", "o_c", "o_days", "o_s", "c2", "c3")
+    names = (*_VIOLATION_CONSTANTS, "o_a", "o_b", "o_c", "o_days", "o_s", "c2", "c3")
 
     def weights(**given: str) -> dict[str, str]:
         return {n: given.get(n, "0") for n in names}
 
     bc = "violation_class IN ('B', 'C')"
-    spans = explode_deltas(ev, keys, [
+    return explode_deltas(ev, ["bbl", "std_apt"], [
+        constant_delta(weights(**_VIOLATION_CONSTANTS)),
         *day_span_deltas(
             "s + 1", "e - 1",
             weights(o_a="int(violation_class = 'A')", o_b="int(violation_class = 'B')",
@@ -290,7 +291,6 @@ def _violation_deltas(ev: DataFrame, span: int = YEAR_DAYS) -> DataFrame:
         *day_span_deltas("greatest(s, e) + 1", f"e + {span - 1}", weights(c2="1"), when=bc),
         *day_span_deltas(f"s - {span - 1}", "least(s, e) - 1", weights(c3="1"), when=bc),
     ])
-    return constant.unionByName(spans, allowMissingColumns=True)
 
 
 def violation_profile(cases: DataFrame, violations: DataFrame) -> DataFrame:
@@ -316,8 +316,7 @@ def violation_profile(cases: DataFrame, violations: DataFrame) -> DataFrame:
         _restrict_to_keys(violations, keys), "violation_class",
         "unix_date(nov_issued_dt) AS s", "unix_date(orig_cert_by_dt) AS e",
     )
-    probes = keys.select("bbl", "std_apt", "fkey")
-    swept = running_totals_at(_violation_deltas(ev), probes, ["bbl", "std_apt"], "fkey")
+    swept = running_totals_at(_violation_deltas(ev), keys, ["bbl", "std_apt"], "fkey")
     dated = f"fkey != {_NO_DATE}"
     open_cnt = "(o_a + o_b + o_c)"
     profile = swept.where(F.col("m_any") > 0).selectExpr(
@@ -356,13 +355,12 @@ def complaint_profile(cases: DataFrame, complaints: DataFrame) -> DataFrame:
     """Per case row, the number of complaints kept in its band and before/after counts.
 
     Columns: kept (complaints within a year of filing), before, after; case rows
-    without a filing date get nulls. Computed by a sweep over days, so a unit's
+    without a filing date get 0 (no complaint can be placed). Computed by a sweep over days, so a unit's
     cost is bounded by its distinct days.
     """
     rows, keys = _case_keys(cases)
     ev = _located_events(_restrict_to_keys(complaints, keys), "unix_date(rec_dt) AS r")
-    probes = keys.where(F.col("fkey") != _NO_DATE).select("bbl", "std_apt", "fkey")
-    profile = running_totals_at(_complaint_deltas(ev), probes, ["bbl", "std_apt"], "fkey")
+    profile = running_totals_at(_complaint_deltas(ev), keys, ["bbl", "std_apt"], "fkey")
     return _join_back(rows, profile)
 
 

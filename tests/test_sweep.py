@@ -6,7 +6,7 @@ import random
 
 from docketlink.operators.sweep import (
     FIRST_DAY,
-    constant_deltas,
+    constant_delta,
     day_span_deltas,
     explode_deltas,
     running_totals_at,
@@ -31,9 +31,10 @@ def test_running_totals_match_brute_force(spark):
     probes = [(k, d) for k in ("hot", "k1", "k2", "k3", "none") for d in range(-3, 90, 4)]
     probes += [("k1", 10), ("k2", 29), ("k2", 30), ("hot", FIRST_DAY)]
     ev = spark.createDataFrame(events, "k string, s int, e int, w int")
-    spans = explode_deltas(ev, ["k"], day_span_deltas("s", "e", {"n": "1", "w": "w"}))
-    totals = constant_deltas(ev, ["k"], {"all_n": "1"})
-    deltas = spans.unionByName(totals, allowMissingColumns=True)
+    deltas = explode_deltas(ev, ["k"], [
+        constant_delta({"n": "0", "w": "0", "all_n": "1"}),
+        *day_span_deltas("s", "e", {"n": "1", "w": "w", "all_n": "0"}),
+    ])
     pr = spark.createDataFrame(probes, "k string, day int")
     got = {(r.k, r.day): (r.n, r.w, r.all_n)
            for r in running_totals_at(deltas, pr, ["k"], "day").collect()}
