@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 import pytest
@@ -43,3 +44,15 @@ def test_detail_scan_reads_only_needed_columns(t):
     plan = _plan(linkage.case_violation_detail(t))
     scans = [line for line in plan.splitlines() if "ReadSchema" in line and "violation_id" in line]
     assert scans and all("novdescription" not in s for s in scans)
+
+
+@pytest.mark.parametrize("name", [
+    "serious_open_at_filing", "violation_burden", "case_complaint_counts",
+    "sample_violation_counts", "sample_complaint_counts",
+])
+def test_case_summaries_sweep_instead_of_pairing(t, name):
+    """Events reach the per-case counts only through a semi-join and a running-total
+    window; no inner join pairs case keys with events."""
+    plan = _plan(getattr(linkage, name)(t))
+    assert "Window" in plan and "LeftSemi" in plan
+    assert not re.search(r"(SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin) Inner", plan)
