@@ -376,9 +376,9 @@ def _violation_case_stats(profile: DataFrame) -> DataFrame:
     """Per case id sums of the violation profile columns."""
     cols = [c for c in profile.columns if c not in (ID, "bbl", "std_apt", "fkey")]
     return profile.groupBy(ID).agg(
-        *[F.sum(_z(c)).alias(c) for c in cols],
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(_z("bc_n") > 0, F.lit(1))).alias("bc_rows"),
+        *[F.expr(f"sum(coalesce({c}, 0)) AS {c}") for c in cols],
+        F.expr("count(1) AS n_rows"),
+        F.expr("count(CASE WHEN coalesce(bc_n, 0) > 0 THEN 1 END) AS bc_rows"),
     )
 
 
@@ -401,10 +401,8 @@ def sample_violation_case_stats(t: StudyTables) -> DataFrame:
 def _complaint_case_stats(profile: DataFrame) -> DataFrame:
     """Per case id: complaint sums and whether any case row had no complaint in its band."""
     return profile.groupBy(ID).agg(
-        F.sum(_z("kept")).alias("kept"),
-        F.sum(_z("before")).alias("before"),
-        F.sum(_z("after")).alias("after"),
-        F.count(F.when(_z("kept") == 0, F.lit(1))).alias("unmatched_rows"),
+        *[F.expr(f"sum(coalesce({c}, 0)) AS {c}") for c in ("kept", "before", "after")],
+        F.expr("count(CASE WHEN coalesce(kept, 0) = 0 THEN 1 END) AS unmatched_rows"),
     )
 
 
