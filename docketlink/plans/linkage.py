@@ -364,10 +364,6 @@ def complaint_profile(cases: DataFrame, complaints: DataFrame) -> DataFrame:
     return _join_back(rows, profile)
 
 
-def _z(c: str) -> Column:
-    return F.coalesce(F.col(c), F.lit(0))
-
-
 def _ratio(num: Column, den: Column) -> Column:
     return F.when(den > 0, num.cast("double") / den)
 
