@@ -93,9 +93,15 @@ def t_ppf(p: float, df: float) -> float:
     return 0.5 * (lo + hi)
 
 
-def _log_choose(n: np.ndarray | int, k: np.ndarray) -> np.ndarray:
-    lg = np.vectorize(math.lgamma, otypes=[float])
-    return lg(n + 1.0) - lg(k + 1.0) - lg(n - k + 1.0)
+def _relative_log_weights(m: int, n: int, k: int, lo: int, hi: int) -> np.ndarray:
+    """log C(m, x) + log C(n, k - x) for x = lo..hi, less its value at lo.
+
+    Built from the ratio of neighbouring weights, (m - x)(k - x) / ((x + 1)(n - k + x + 1)),
+    with array operations only; the laws below normalise, so the constant drops out.
+    """
+    x = np.arange(lo, hi, dtype=float)
+    steps = np.log(m - x) + np.log(k - x) - np.log(x + 1.0) - np.log(n - k + x + 1.0)
+    return np.concatenate(([0.0], np.cumsum(steps)))
 
 
 class NoncentralHypergeometric:
@@ -110,7 +116,7 @@ class NoncentralHypergeometric:
         m, n, k = a + b, c + d, a + c
         self.lo, self.hi = max(0, k - n), min(k, m)
         self.support = np.arange(self.lo, self.hi + 1, dtype=float)
-        self.logw = _log_choose(m, self.support) + _log_choose(n, k - self.support)
+        self.logw = _relative_log_weights(m, n, k, self.lo, self.hi)
 
     def pmf(self, log_psi: float = 0.0) -> np.ndarray:
         lw = self.logw + self.support * log_psi

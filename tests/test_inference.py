@@ -96,3 +96,13 @@ def test_fisher_support_ends_and_brute_force_p():
              for x in range(max(0, k - n), min(k, m) + 1)}
     p = sum(v for v in probs.values() if v <= probs[a] * (1 + 1e-7))
     assert NoncentralHypergeometric(a, b, c, d).p_value() == pytest.approx(p, rel=1e-12)
+
+
+def test_fisher_large_margins_stay_array_based():
+    """A table with margins in the hundreds of thousands: the estimate is close to the
+    sample odds ratio and the p-value is a probability."""
+    h = NoncentralHypergeometric(200_000, 300_000, 250_000, 250_000)
+    assert h.odds_ratio() == pytest.approx(200_000 * 250_000 / (300_000 * 250_000), rel=1e-3)
+    assert 0.0 <= h.p_value() <= 1.0
+    low, high = h.interval()
+    assert low < h.odds_ratio() < high
