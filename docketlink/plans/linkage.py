@@ -5,13 +5,15 @@ Two plan shapes serve two kinds of output:
 * **Detail tables** (one row per case row x matching event, plus unmatched
   case rows) use an inner equi-join on (building, unit) and restore unmatched
   case rows with a left-anti join against the distinct event keys.
-* **Per-case summaries** never build the detail. Events are first collapsed
-  to (building, unit, class, start, end) with a count, and case rows to their
-  distinct (building, unit, filing date); the flags depend on nothing else. The
-  join of the two collapsed tables is bounded per key by the date domain (a
-  few years of days), not by the number of events, so one very busy building
-  or unit cannot produce a runaway task. The per-key results are joined back
-  to the case rows and summed per case id.
+* **Per-case summaries** never build the detail. Events are cut to the
+  cases' units with a semi-join, then each event becomes a few +/- deltas on
+  the days its flags switch on and off (plus one constant delta for counts that
+  do not depend on the date). The deltas are summed per (building, unit, day)
+  with a map-side combine and a running total per unit is read off at each
+  distinct filing day (see :mod:`..operators.sweep`). One very busy building
+  or unit therefore costs at most one row per distinct day, never events times
+  filing dates. The per-key results are joined back to the case rows and
+  summed per case id.
 """
 
 from __future__ import annotations
