@@ -193,7 +193,7 @@ def sample_complaint_detail(t: StudyTables) -> DataFrame:
     return _complaint_detail(cases, SAMPLE_CASE_COLUMNS, extract_complaints(t))
 
 
-# --------------------------------------------------------------------------- collapsed profiles
+# --------------------------------------------------------------------------- profiles by a sweep over days
 
 
 # Stand-in day number for an unknown filing date, so that the date can be a plain join key.
