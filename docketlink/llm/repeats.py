@@ -239,9 +239,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Rows of one doc_id must hold one text.
     """
     cut = remove_repeats(docs.where("text is not null")).where("size(removed) > 0")
-    # Dividing a character leaves bytes that are no UTF-8; they are replaced, then dropped.
-    text = F.replace(F.decode(F.expr("make_valid_utf8(cast(kept as string))").cast("binary"), F.lit("UTF-8")), F.lit("�"), F.lit(""))
-    changed = cut.select(F.col("doc_id").alias("cut_id"), text.alias("cut_text")).dropDuplicates(["cut_id"])
+
+    @F.pandas_udf("string")
+    def whole_characters(kept: pd.Series) -> pd.Series:
+        return pd.Series([x.decode("utf-8", "ignore") for x in kept], dtype=object)
+
+    changed = cut.select(F.col("doc_id").alias("cut_id"), whole_characters("kept").alias("cut_text")).dropDuplicates(["cut_id"])
     rows = docs.join(changed, F.col("doc_id") == F.col("cut_id"), "left")
     left = F.when(F.col("cut_id").isNull(), F.col("text")).otherwise(F.col("cut_text"))
     values = {"text": left} | ({"n_chars": F.when(F.col("cut_id").isNull(), F.col("n_chars")).otherwise(F.length("cut_text"))} if "n_chars" in docs.columns else {})
