@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlink.llm.hashing import _BYTE, _STEP, mix
-from docketlink.sources.sinks import shared_work_dir, write_and_reload
+from docketlink.llm.workspace import Workspace
 
 LENGTH = 200
 SAMPLE = 24
@@ -168,37 +168,50 @@ def _repeated(rows: DataFrame, *by: str) -> DataFrame:
     return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("times")).where("times > 1").drop("times")
 
 
-def repeated_spans(docs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+def _one_of_each(rows: DataFrame, *by: str) -> DataFrame:
+    """A row for each distinct ``by``, with how often it is there."""
+    one = F.min(F.struct("key", "place", "first", "last")).alias("one")
+    return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("times"), one).select(*by, "times", "one.*")
+
+
+def repeated_spans(docs: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
     """Spans (key, start, stop) that together hold every byte of a repeated string."""
     span: tuple[Column, Column] = (F.col("first").alias("start"), (F.col("last") + LENGTH).alias("stop"))
-    found = write_and_reload(find_samples(docs), f"{folder}/samples")
-    shared = write_and_reload(found.join(_repeated(found, "name"), "name", "left_semi"), f"{folder}/shared")
+    found = work.save(find_samples(docs), "samples")
+    shared = work.save(found.join(_repeated(found, "name"), "name", "left_semi"), "shared")
+    work.drop("samples")
 
-    ranges = shared.groupBy("name", "range_name").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("key", "place", "first", "last")).alias("one"))
-    ranges = write_and_reload(ranges, f"{folder}/ranges")
+    ranges = work.save(_one_of_each(shared, "name", "range_name"), "ranges")
     whole = shared.join(ranges.where("times > 1"), ["name", "range_name"], "left_semi").select("key", *span)
+    whole = work.save(whole, "whole")
     edges = ranges.where("times = 1").select("name").distinct()
-    unsure = write_and_reload(ranges.join(edges, "name", "left_semi").select("name", "one.*"), f"{folder}/unsure")
+    unsure = work.save(ranges.join(edges, "name", "left_semi").select("name", "key", "place", "first", "last"), "unsure")
+    work.drop("shared", "ranges")
 
-    needed = write_and_reload(texts.join(unsure.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]), f"{folder}/texts")
-    blocks = write_and_reload(split_ranges(unsure, needed, BLOCK), f"{folder}/blocks")
+    needed = work.save(texts.join(unsure.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]), "texts")
+    block_place = F.when(F.col("single"), F.col("first") + F.col("number")).otherwise(F.col("last") + F.col("number") * BLOCK)
+    blocks = work.save(split_ranges(unsure, needed, BLOCK).withColumn("place", block_place.cast("int")), "blocks")
     several = blocks.where("not single")
-    likely = several.join(_repeated(several, "name", "number", "core"), ["name", "number", "core"], "left_semi")
-    likely = write_and_reload(likely, f"{folder}/likely")
-    sure = _repeated(likely, "name", "number", "whole")
-    of_blocks = likely.join(sure, ["name", "number", "whole"], "left_semi").select("key", *span)
-    mixed = likely.join(sure, ["name", "number", "whole"], "left_anti").select("name", "number", "core").distinct()
-    last = likely.join(mixed, ["name", "number", "core"], "left_semi")
-    place = F.col("last") + F.col("number") * BLOCK
-    last = last.select("key", place.cast("int").alias("place"), "first", "last", "name")
-
-    ends = blocks.where("single").select("key", (F.col("first") + F.col("number")).cast("int").alias("place"), "first", "last", "name")
-    near_ends = several.select("name", "number", "key", "first", "last").join(
-        ends.select("name", F.floor((F.col("place") - F.col("first")) / BLOCK).cast("int").alias("number")).distinct(), ["name", "number"], "left_semi"
-    ).select("key", (F.col("last") + F.col("number") * BLOCK).cast("int").alias("place"), "first", "last", "name")
-    singles = split_ranges(last.union(ends).union(near_ends).distinct(), needed, 1).select("key", "name", "number", "first", "last", "whole").distinct()
-    singles = write_and_reload(singles, f"{folder}/singles")
-    of_singles = singles.join(_repeated(singles, "name", "number", "whole"), ["name", "number", "whole"], "left_semi").select("key", *span)
+    likely = work.save(several.join(_repeated(several, "name", "number", "core"), ["name", "number", "core"], "left_semi"), "likely")
+    kinds = work.save(_one_of_each(likely, "name", "number", "core", "whole"), "kinds")
+    sure = kinds.where("times > 1").select("name", "number", "whole")
+    of_blocks = work.save(likely.join(sure, ["name", "number", "whole"], "left_semi").select("key", *span), "of_blocks")
+
+    # Strings are compared singly where a block has both repeated and other ones, and at the ends of texts.
+    columns = ("key", "place", "first", "last", "name")
+    mixed = kinds.where("times = 1").select("name", "number", "core").distinct()
+    last = kinds.join(mixed, ["name", "number", "core"], "left_semi").select(*columns)
+    ends = blocks.where("single")
+    beside = ends.select("name", F.floor(F.col("number") / BLOCK).cast("int").alias("number")).distinct()
+    near_ends = _one_of_each(several.join(beside, ["name", "number"], "left_semi"), "name", "number", "whole").select(*columns)
+    last = work.save(last.union(ends.select(*columns)).union(near_ends).distinct(), "last")
+    work.drop("blocks", "likely", "kinds")
+    singles = work.save(split_ranges(last, needed, 1).select("key", "name", "number", "first", "whole"), "singles")
+    there = F.struct("key", "first")
+    again = singles.groupBy("name", "number", "whole").agg(F.min(there).alias("a"), F.max(there).alias("b")).where("a != b")
+    of_singles = singles.join(again, ["name", "number", "whole"], "left_semi")
+    of_singles = work.save(of_singles.select("key", F.col("first").alias("start"), (F.col("first") + LENGTH).alias("stop")), "of_singles")
+    work.drop("singles", "texts")
     return whole.union(of_blocks).union(of_singles)
 
 
@@ -208,9 +221,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A byte goes when a string of ``LENGTH`` bytes over it starts anywhere else too, in the
     same text or another; all are judged on the texts as given. A null text is empty.
     """
-    folder = shared_work_dir(docs.sparkSession, "repeats")
     texts = packed_texts(docs)
-    spans = repeated_spans(docs, texts, folder)
+    spans = repeated_spans(docs, texts, Workspace(docs.sparkSession, "repeats"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in _chunks(batches):
