@@ -119,8 +119,9 @@ class _Scorer:
 
 
 def features(excess: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The excess per word, its size, and the length it is held against."""
-    return np.column_stack([np.ones(len(excess)), 100 * excess / (words + 20), np.log1p(excess), np.log1p(words)])
+    """The excess per word, its size, and its size against the length; all 0 without any."""
+    size = np.log1p(excess)
+    return np.column_stack([np.ones(len(excess)), 100 * excess / (words + 20), size, size * np.log1p(words) / 5])
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
