@@ -142,10 +142,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for name, content in zip(batch["file"], batch["content"], strict=True):
                 file = TokenFile(content)
+                ids = file.ids(0, file.n_ids)
                 for at in range(0, len(file.doc_ids), 500):
                     rows = range(at, min(at + 500, len(file.doc_ids)))
                     yield pd.DataFrame(
-                        {"name": name, "doc_id": file.doc_ids[at : at + 500], "in_file": file.starts[rows.start : rows.stop], "ids": [file.document(r).tobytes() for r in rows]}
+                        {"name": name, "doc_id": file.doc_ids[at : at + 500], "in_file": file.starts[rows.start : rows.stop], "ids": [ids[file.starts[r] : file.starts[r + 1]].tobytes() for r in rows]}
                     )
 
     files = spark.read.parquet(f"{folder}/files")
