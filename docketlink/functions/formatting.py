@@ -11,14 +11,14 @@ def format_percent(
 ) -> Column:
     """Format ``numerator / denominator`` as a percentage text such as ``90.63%``.
 
-    The share is computed in decimal arithmetic from the integer counts and
-    rounded half up, so ties such as 3.125% become 3.13%. A null or zero
+    The share is rounded once, half up, in whole numbers, so 3.125% becomes
+    3.13% and 12.3449998% stays 12.34%. A null or zero
     denominator, or a null numerator, gives ``missing``.
     """
-    pct = F.round(
-        numerator.cast("decimal(38,0)") * F.lit(100) / denominator.cast("decimal(38,0)"),
-        digits,
-    )
+    twice = denominator.cast("decimal(19,0)") * F.lit(2)
+    scaled = numerator.cast("decimal(19,0)") * F.lit(200 * 10**digits) + denominator
+    steps = (scaled - scaled % F.when(twice != 0, twice)) / F.when(twice != 0, twice)
+    pct = steps.cast("decimal(28,0)") / F.lit(10**digits)
     text = F.concat(pct.cast(f"decimal(38,{digits})").cast("string"), F.lit("%"))
     ok = numerator.isNotNull() & denominator.isNotNull() & (denominator != 0)
     return F.when(ok, text).otherwise(F.lit(missing))

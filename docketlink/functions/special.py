@@ -13,34 +13,20 @@ import math
 
 import numpy as np
 
-_EPS = 1e-15
-_TINY = 1e-300
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction for the regularized incomplete beta (modified Lentz)."""
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
+
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """Continued fraction 1/(1 + d1/(1 + d2/(1 + ...))) of the incomplete beta, from its far end.
+
+    It converges within some multiple of sqrt(max(a, b)) terms for x below the mean.
+    """
+    value = 1.0
+    for m in range(100 + int(8 * max(a, b) ** 0.5), -1, -1):
+        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        value = 1.0 + odd / value
+        if m:
+            even = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+            value = 1.0 + even / value
+    return 1.0 / value
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -55,8 +41,8 @@ def betainc(a: float, b: float, x: float) -> float:
     )
     front = math.exp(ln_front)
     if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+        return front * _beta_fraction(a, b, x) / a
+    return 1.0 - front * _beta_fraction(b, a, 1.0 - x) / b
 
 
 def t_sf(t: float, df: float) -> float:

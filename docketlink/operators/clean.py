@@ -18,8 +18,8 @@ from ..functions.text import nullify_tokens, trim_text
 
 def select_columns(df: DataFrame, keep: Iterable[str] = (), drop: Iterable[str] = ()) -> DataFrame:
     """Keep the named columns that exist (in the given order), then drop others by name."""
-    keep = [c for c in keep if c in df.columns]
-    out = df.select(*keep) if keep else df
+    named = list(keep)
+    out = df.select(*(c for c in named if c in df.columns)) if named else df
     return out.drop(*[c for c in drop if c in out.columns])
 
 
@@ -51,12 +51,15 @@ def snake_case(name: str) -> str:
 
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Make headers lower snake case and unique (repeats get ``_2``, ``_3``...)."""
-    seen: dict[str, int] = {}
-    out = []
-    for c in df.columns:
-        base = snake_case(c)
-        seen[base] = seen.get(base, 0) + 1
-        out.append(base if seen[base] == 1 else f"{base}_{seen[base]}")
+    names = [snake_case(c) for c in df.columns]
+    taken = set(names)
+    out: list[str] = []
+    for name in names:
+        free = name
+        number = 2
+        while free in out or (free != name and free in taken):
+            free, number = f"{name}_{number}", number + 1
+        out.append(free)
     return df.toDF(*out)
 
 

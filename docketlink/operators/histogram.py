@@ -51,13 +51,16 @@ def histogram_by_count(df: DataFrame, value: Column | str, bins: int = 30) -> Da
     ranged = dv.select(
         "x", "c",
         F.min("x").over(whole).alias("lo"),
+        (F.max("x").over(whole) - F.min("x").over(whole)).alias("span"),
         ((F.max("x").over(whole) - F.min("x").over(whole)) / F.lit(bins - 1)).alias("w"),
     )
+    # One division of whole numbers, so that values on a bin's edge stay in that bin.
+    steps = F.lit(2 * (bins - 1)) * (F.col("x") - F.col("lo")) - F.col("span")
     idx = F.when(
         F.col("w") > 0,
         F.greatest(F.lit(0), F.least(
             F.lit(bins - 1),
-            F.ceil((F.col("x") - F.col("lo")) / F.col("w") - F.lit(0.5)).cast("int"),
+            F.ceil(steps / (2 * F.col("span"))).cast("int"),
         )),
     ).otherwise(F.lit(0))
     counts = ranged.groupBy(idx.alias("i"), "lo", "w").agg(F.sum("c").alias("n_cases"))

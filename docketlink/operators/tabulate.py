@@ -16,6 +16,19 @@ from pyspark.sql import functions as F
 from ..functions.formatting import format_percent
 
 
+def _counts(base: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Rows per value and in total; without groups, an empty table has a total of 0."""
+    counts = (F.count(F.lit(1)).alias("n"), F.count("value").alias("n_known"))
+    if groups:
+        sets = [[*groups, "value"], list(groups)]
+        total = F.grouping("value").cast("boolean").alias("is_total")
+        return base.groupingSets(sets, *groups, "value").agg(*counts, total)
+    values = base.groupBy("value").agg(*counts).withColumn("is_total", F.lit(False))
+    sums = (F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("n", "n_known"))
+    total = values.agg(*sums).select(F.lit(None).cast("string").alias("value"), "n", "n_known", F.lit(True).alias("is_total"))
+    return values.union(total)
+
+
 def frequency_table(
     df: DataFrame,
     value: Column | str,
@@ -31,12 +44,7 @@ def frequency_table(
     """
     v = F.col(value) if isinstance(value, str) else value
     base = df.select(*[F.col(g) for g in groups], v.cast("string").alias("value"))
-    sets = [[*groups, "value"], list(groups)]
-    agg = base.groupingSets(sets, *groups, "value").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count("value").alias("n_known"),
-        F.grouping("value").cast("boolean").alias("is_total"),
-    )
+    agg = _counts(base, groups)
     w = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
     total = F.max(F.when(F.col("is_total"), F.col("n"))).over(w)
     known = F.max(F.when(F.col("is_total"), F.col("n_known"))).over(w)
@@ -45,7 +53,7 @@ def frequency_table(
         F.when(~F.col("is_total"), F.col("value")).alias("value"),
         F.col("is_total"),
         F.col("n"),
-        (F.col("n") / total).alias("percent"),
+        F.try_divide("n", total).alias("percent"),
         F.when(F.col("is_total"), F.when(known > 0, F.lit(1.0)))
         .when(F.col("value").isNotNull(), F.col("n") / F.when(known > 0, known))
         .alias("valid_percent"),
@@ -62,12 +70,7 @@ def frequency_table_formatted(
     """
     v = F.col(value) if isinstance(value, str) else value
     base = df.select(*[F.col(g) for g in groups], v.cast("string").alias("value"))
-    sets = [[*groups, "value"], list(groups)]
-    agg = base.groupingSets(sets, *groups, "value").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count("value").alias("n_known"),
-        F.grouping("value").cast("boolean").alias("is_total"),
-    )
+    agg = _counts(base, groups)
     w = Window.partitionBy(*groups) if groups else Window.partitionBy(F.lit(0))
     total = F.max(F.when(F.col("is_total"), F.col("n"))).over(w)
     known = F.max(F.when(F.col("is_total"), F.col("n_known"))).over(w)
