@@ -183,14 +183,16 @@ def case_complaint_detail(t: StudyTables) -> DataFrame:
 def sample_violation_detail(t: StudyTables) -> DataFrame:
     """As :func:`case_violation_detail`, for the coded general sample (no corrections)."""
     cases = _with_filing_date(sample_case_rows(t))
-    return _violation_detail(cases, SAMPLE_CASE_COLUMNS, extract_violations(t))
+    events = _restrict_to_keys(extract_violations(t), _case_keys(cases)[1])
+    return _violation_detail(cases, SAMPLE_CASE_COLUMNS, events)
 
 
 @study_query
 def sample_complaint_detail(t: StudyTables) -> DataFrame:
     """As :func:`case_complaint_detail`, for the coded general sample (no corrections)."""
     cases = _with_filing_date(sample_case_rows(t))
-    return _complaint_detail(cases, SAMPLE_CASE_COLUMNS, extract_complaints(t))
+    events = _restrict_to_keys(extract_complaints(t), _case_keys(cases)[1])
+    return _complaint_detail(cases, SAMPLE_CASE_COLUMNS, events)
 
 
 # --------------------------------------------------------------------------- profiles by a sweep over days
@@ -265,6 +267,64 @@ _VIOLATION_CONSTANTS = {
     "bc_cnt_days": "int(violation_class IN ('B', 'C') AND e - s IS NOT NULL)",
 }
 
+# Counts and sums over the violations open at filing, and the profile columns made of them.
+_OPEN_WEIGHTS = {
+    "o_a": "int(violation_class = 'A')",
+    "o_b": "int(violation_class = 'B')",
+    "o_c": "int(violation_class = 'C')",
+    "o_days": "e - s",
+    "o_s": "s",
+}
+_OPEN_PROFILE = [
+    "o_a AS open_a", "o_b AS open_b", "o_c AS open_c",
+    "o_days AS open_sum_days",
+    "o_a + o_b + o_c AS open_cnt_days",
+    "(o_a + o_b + o_c) * fkey - o_s AS open_sum_upto",
+    "o_a + o_b + o_c AS open_cnt_upto",
+]
+_AGE_PROFILE = [
+    f"CASE WHEN fkey != {_NO_DATE} THEN cls_cnt_s * fkey - cls_sum_s ELSE 0L END AS cls_sum_upto",
+    f"CASE WHEN fkey != {_NO_DATE} THEN cls_cnt_s ELSE 0L END AS cls_cnt_upto",
+]
+
+
+def _open_deltas(**others: str) -> list[str]:
+    """Deltas of the violations open at filing; ``others`` are weights of further columns."""
+    return day_span_deltas("s + 1", "e - 1", {**others, **_OPEN_WEIGHTS}, when="violation_class IN ('A', 'B', 'C')")
+
+
+def _dated_violations(violations: DataFrame, keys: DataFrame) -> DataFrame:
+    """Violations of the cases' units with their class and day numbers s and e."""
+    return _located_events(
+        _restrict_to_keys(violations, keys), "violation_class",
+        "unix_date(nov_issued_dt) AS s", "unix_date(orig_cert_by_dt) AS e",
+    )
+
+
+def open_violation_profile(cases: DataFrame, violations: DataFrame) -> DataFrame:
+    """Per case row, the ``open_`` columns of :func:`violation_profile` only.
+
+    A violation gives two rows, for the first and last filing day it is open on.
+    """
+    rows, keys = _case_keys(cases)
+    deltas = explode_deltas(_dated_violations(violations, keys), ["bbl", "std_apt"], _open_deltas())
+    swept = running_totals_at(deltas, keys, ["bbl", "std_apt"], "fkey")
+    return _join_back(rows, swept.selectExpr("bbl", "std_apt", "fkey", *_OPEN_PROFILE))
+
+
+def total_violation_profile(cases: DataFrame, violations: DataFrame) -> DataFrame:
+    """Per case row, the columns of :func:`violation_profile` that need no place in time.
+
+    Violations are summed once per unit, with a map-side combine.
+    """
+    rows, keys = _case_keys(cases)
+    totals = _dated_violations(violations, keys).groupBy("bbl", "std_apt").agg(
+        *[F.expr(f"coalesce(sum({e}), 0L) AS {n}") for n, e in _VIOLATION_CONSTANTS.items()]
+    )
+    return rows.join(totals, ["bbl", "std_apt"], "left").selectExpr(
+        ID, "m_any", "m_class", "all_a", "all_b", "all_c", "cls_sum_days", "cls_cnt_days", *_AGE_PROFILE
+    )
+
 
 def _violation_deltas(ev: DataFrame, span: int = YEAR_DAYS) -> DataFrame:
     """Day deltas of every per-unit violation count (see :func:`violation_profile`).
@@ -276,7 +336,7 @@ def _violation_deltas(ev: DataFrame, span: int = YEAR_DAYS) -> DataFrame:
     f < s < f + span and e > f, so f in [s-span+1, min(s, e)-1]. All deltas of
     one violation come out of a single pass over it.
     """
-    names = (*_VIOLATION_CONSTANTS, "o_a", "o_b", "o_c", "o_days", "o_s", "c2", "c3")
+    names = (*_VIOLATION_CONSTANTS, "c2", "c3", *_OPEN_WEIGHTS)
 
     def weights(**given: str) -> dict[str, str]:
         return {n: given.get(n, "0") for n in names}
@@ -284,12 +344,7 @@ def _violation_deltas(ev: DataFrame, span: int = YEAR_DAYS) -> DataFrame:
     bc = "violation_class IN ('B', 'C')"
     return explode_deltas(ev, ["bbl", "std_apt"], [
         constant_delta(weights(**_VIOLATION_CONSTANTS)),
-        *day_span_deltas(
-            "s + 1", "e - 1",
-            weights(o_a="int(violation_class = 'A')", o_b="int(violation_class = 'B')",
-                    o_c="int(violation_class = 'C')", o_days="e - s", o_s="s"),
-            when="violation_class IN ('A', 'B', 'C')",
-        ),
+        *_open_deltas(**{n: "0" for n in names if n not in _OPEN_WEIGHTS}),
         *day_span_deltas("greatest(s, e) + 1", f"e + {span - 1}", weights(c2="1"), when=bc),
         *day_span_deltas(f"s - {span - 1}", "least(s, e) - 1", weights(c3="1"), when=bc),
     ])
@@ -314,23 +369,11 @@ def violation_profile(cases: DataFrame, violations: DataFrame) -> DataFrame:
     that is count * f minus the sum of notice days.
     """
     rows, keys = _case_keys(cases)
-    ev = _located_events(
-        _restrict_to_keys(violations, keys), "violation_class",
-        "unix_date(nov_issued_dt) AS s", "unix_date(orig_cert_by_dt) AS e",
-    )
-    swept = running_totals_at(_violation_deltas(ev), keys, ["bbl", "std_apt"], "fkey")
+    swept = running_totals_at(_violation_deltas(_dated_violations(violations, keys)), keys, ["bbl", "std_apt"], "fkey")
     dated = f"fkey != {_NO_DATE}"
-    open_cnt = "(o_a + o_b + o_c)"
     profile = swept.where(F.col("m_any") > 0).selectExpr(
         "bbl", "std_apt", "fkey", "m_any", "m_class", "all_a", "all_b", "all_c",
-        "o_a AS open_a", "o_b AS open_b", "o_c AS open_c",
-        "o_days AS open_sum_days",
-        f"{open_cnt} AS open_cnt_days",
-        f"{open_cnt} * fkey - o_s AS open_sum_upto",
-        f"{open_cnt} AS open_cnt_upto",
-        "cls_sum_days", "cls_cnt_days",
-        f"CASE WHEN {dated} THEN cls_cnt_s * fkey - cls_sum_s ELSE 0L END AS cls_sum_upto",
-        f"CASE WHEN {dated} THEN cls_cnt_s ELSE 0L END AS cls_cnt_upto",
+        *_OPEN_PROFILE, "cls_sum_days", "cls_cnt_days", *_AGE_PROFILE,
         "bc_n",
         "o_b + o_c AS bc_cat1",
         "c2 AS bc_cat2",
@@ -375,8 +418,6 @@ def _violation_case_stats(profile: DataFrame) -> DataFrame:
     cols = [c for c in profile.columns if c not in (ID, "bbl", "std_apt", "fkey")]
     return profile.groupBy(ID).agg(
         *[F.expr(f"sum(coalesce({c}, 0)) AS {c}") for c in cols],
-        F.expr("count(1) AS n_rows"),
-        F.expr("count(CASE WHEN coalesce(bc_n, 0) > 0 THEN 1 END) AS bc_rows"),
     )
 
 
@@ -388,6 +429,22 @@ def located_violation_case_stats(t: StudyTables) -> DataFrame:
     return t.stage("located_violation_stats", build)
 
 
+def _located_open_stats(t: StudyTables) -> DataFrame:
+    def build() -> DataFrame:
+        cases = _with_filing_date(prepare_cases(t))
+        return _violation_case_stats(open_violation_profile(cases, extract_violations(t)))
+
+    return t.stage("located_open_violation_stats", build)
+
+
+def _located_total_stats(t: StudyTables) -> DataFrame:
+    def build() -> DataFrame:
+        cases = _with_filing_date(prepare_cases(t))
+        return _violation_case_stats(total_violation_profile(cases, extract_violations(t)))
+
+    return t.stage("located_total_violation_stats", build)
+
+
 def sample_violation_case_stats(t: StudyTables) -> DataFrame:
     def build() -> DataFrame:
         cases = _with_filing_date(sample_case_rows(t))
@@ -431,7 +488,7 @@ def serious_open_at_filing(t: StudyTables) -> DataFrame:
     duration (certify-by minus notice) and mean age at filing of those
     violations. Repeated case or violation rows count each time.
     """
-    s = located_violation_case_stats(t)
+    s = _located_open_stats(t)
     return s.where((F.col("open_b") + F.col("open_c")) > 0).select(
         ID,
         F.col("open_a").alias("n_a_viols"),
@@ -449,7 +506,7 @@ def violation_burden(t: StudyTables) -> DataFrame:
     Cases whose only violations have a class other than A, B or C stay, with a
     total of 0; ages at filing can be negative.
     """
-    s = located_violation_case_stats(t)
+    s = _located_total_stats(t)
     return s.where(F.col("m_class") > 0).select(
         ID,
         F.col("all_a").alias("n_a_viols"),
@@ -489,7 +546,7 @@ def violation_stats(t: StudyTables) -> DataFrame:
 @study_query
 def violation_match_coverage(t: StudyTables) -> DataFrame:
     """Located case ids with and without any violation in their building and unit."""
-    s = located_violation_case_stats(t)
+    s = _located_total_stats(t)
     return s.groupBy((F.col("m_any") > 0).alias("has_violation")).agg(
         F.count(F.lit(1)).alias("n_cases")
     )

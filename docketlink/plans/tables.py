@@ -17,17 +17,18 @@ from ..sources.tables import read_table
 
 
 class StudyTables:
-    """Source tables under one folder (``{root}/{name}.parquet``) plus derived stages."""
+    """Source tables under one folder (``{root}/{name}.parquet`` or ``.csv``) plus derived stages."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         self.spark = spark
         self.root = root
+        self.file_format = file_format
         self._memo: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         key = f"table:{name}"
         if key not in self._memo:
-            self._memo[key] = read_table(self.spark, self.root, name)
+            self._memo[key] = read_table(self.spark, self.root, name, self.file_format)
         return self._memo[key]
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -1,6 +1,7 @@
 """CSV sources: typed scans, all-text scans and scans with several null tokens.
 
-Spark reads CSV in parallel splits; nothing here collects rows to the driver.
+Columns are found by their names in the header. Spark reads a file in parallel
+splits unless ``multi_line`` is set, which line breaks inside quoted fields need.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ def csv_scan_typed(
     path: str,
     schema: T.StructType,
     null_tokens: tuple[str, ...] = DEFAULT_NULL_TOKENS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a headed CSV with declared column types.
 
@@ -26,7 +28,7 @@ def csv_scan_typed(
     is cast to its declared type; a value that does not cast is null. Declare
     key columns as strings so that ``007`` stays ``007``.
     """
-    raw = csv_scan_strings(spark, path, [f.name for f in schema.fields])
+    raw = csv_scan_strings(spark, path, [f.name for f in schema.fields], multi_line)
     return raw.select(
         *[
             nullify_tokens(F.col(f.name), null_tokens).try_cast(f.dataType).alias(f.name)
@@ -38,20 +40,27 @@ def csv_scan_typed(
 
 
 def csv_scan_strings(
-    spark: SparkSession, path: str, columns: list[str] | None = None
+    spark: SparkSession, path: str, columns: list[str] | None = None, multi_line: bool = True
 ) -> DataFrame:
     """Read a headed CSV with every column as trimmed text.
 
-    With ``columns``, the file's header is replaced by these names in order,
-    which keeps the scan schema fixed and avoids an inference pass.
+    With ``columns``, only these are read, in this order.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-    if columns is not None:
-        schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-        df = reader.schema(schema).csv(path)
-    else:
-        df = reader.option("inferSchema", False).csv(path)
-    return df.select(*[trim_text(F.col(c)).alias(c) for c in df.columns])
+    df = _exact_strings(spark, path, multi_line)
+    return df.select(*[trim_text(F.col(c)).alias(c) for c in columns or df.columns])
+
+
+def _exact_strings(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    return spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"').csv(path)
+
+
+def csv_table(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """Read a headed CSV export of a table: values as they were written, cast to ``schema``.
+
+    An empty field is null, a quoted empty one is empty text.
+    """
+    df = _exact_strings(spark, path, multi_line)
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def csv_scan_null_tokens(
@@ -59,7 +68,8 @@ def csv_scan_null_tokens(
     path: str,
     tokens: tuple[str, ...],
     columns: list[str] | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a headed CSV as trimmed text, nulling several exact tokens in every column."""
-    df = csv_scan_strings(spark, path, columns)
+    df = csv_scan_strings(spark, path, columns, multi_line)
     return df.select(*[nullify_tokens(F.col(c), tokens).alias(c) for c in df.columns])

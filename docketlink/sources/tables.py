@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from .csv import csv_table
+
 S, L, D, TS = T.StringType(), T.LongType(), T.DateType(), T.TimestampType()
 
 
@@ -64,6 +66,9 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read ``{root}/{name}.parquet`` with the table's declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Read ``{root}/{name}.parquet`` (or ``.csv``) with the table's declared schema."""
+    path = f"{root.rstrip('/')}/{name}.{file_format}"
+    if file_format == "csv":
+        return csv_table(spark, path, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -47,7 +47,7 @@ def test_detail_scan_reads_only_needed_columns(t):
 
 
 @pytest.mark.parametrize("name", [
-    "serious_open_at_filing", "violation_burden", "case_complaint_counts",
+    "serious_open_at_filing", "violation_stats", "case_complaint_counts",
     "sample_violation_counts", "sample_complaint_counts",
 ])
 def test_case_summaries_sweep_instead_of_pairing(t, name):
@@ -56,3 +56,18 @@ def test_case_summaries_sweep_instead_of_pairing(t, name):
     plan = _plan(getattr(linkage, name)(t))
     assert "Window" in plan and "LeftSemi" in plan
     assert not re.search(r"(SortMergeJoin|BroadcastHashJoin|ShuffledHashJoin) Inner", plan)
+
+
+@pytest.mark.parametrize("name", ["violation_burden", "violation_match_coverage"])
+def test_totals_need_no_days(t, name):
+    """Counts at any date are summed once per unit, without a running total."""
+    assert "Window" not in _plan(getattr(linkage, name)(t))
+
+
+@pytest.mark.parametrize("name, event", [("sample_violation_detail", "violation_id"), ("sample_complaint_detail", "complaint_id")])
+def test_sample_details_read_only_events_of_their_units(t, name, event):
+    """Every scan of events passes a semi-join with the sample's units before it meets the cases."""
+    plan = getattr(linkage, name)(t)._jdf.queryExecution().optimizedPlan().toString()
+    table = "code_violations" if event == "violation_id" else "tenant_complaints"
+    scans = sum("Relation" in line and event in line for line in plan.splitlines())
+    assert scans and plan.count("Join LeftSemi, ((bbl") >= scans, table

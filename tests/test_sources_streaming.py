@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from docketlink.plans import extracts
+from docketlink.plans import extracts, linkage
 from docketlink.plans.tables import StudyTables
 from docketlink.sources.csv import csv_scan_null_tokens, csv_scan_strings, csv_scan_typed
 from docketlink.sources.sinks import csv_sink
@@ -32,6 +32,19 @@ def test_csv_round_trip(spark, scratch_dir):
     typed = {r.bbl: r for r in csv_scan_typed(spark, path, schema).collect()}
     assert typed["007"].n == 3 and typed["012"].n is None and typed["013"].note == 'say "hi"'
     assert typed["012"].note == "a,b"
+    part = csv_scan_typed(spark, path, T.StructType([schema["n"], schema["bbl"]]), multi_line=False)
+    assert {r.bbl: r.n for r in part.collect()} == {"007": 3, "012": None, "013": 5}
+
+
+def test_study_reads_csv_like_parquet(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/odd"
+    for name in ("court_cases", "case_fixes", "code_violations"):
+        table = spark.read.parquet(f"{root}/{name}.parquet")
+        table.write.option("header", True).option("escape", '"').option("emptyValue", '""').option(
+            "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{scratch_dir}/{name}.csv")
+    from_csv = linkage.case_violation_detail(StudyTables(spark, scratch_dir, "csv"))
+    from_parquet = linkage.case_violation_detail(StudyTables(spark, root))
+    assert from_csv.count() and from_csv.exceptAll(from_parquet).isEmpty() and from_parquet.exceptAll(from_csv).isEmpty()
 
 
 def test_incremental_extract_matches_batch(spark, data_dir, scratch_dir):
