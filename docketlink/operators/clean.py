@@ -19,7 +19,7 @@ from ..functions.text import nullify_tokens, trim_text
 def select_columns(df: DataFrame, keep: Iterable[str] = (), drop: Iterable[str] = ()) -> DataFrame:
     """Keep the named columns that exist (in the given order), then drop others by name."""
     named = list(keep)
-    out = df.select(*(c for c in named if c in df.columns)) if named else df
+    out = df.select([c for c in named if c in df.columns]) if named else df
     return out.drop(*[c for c in drop if c in out.columns])
 
 
