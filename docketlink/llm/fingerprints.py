@@ -19,6 +19,8 @@ from docketlink.llm.hashing import mix, shingles, word_hashes
 
 BITS = 128
 CHUNK_CHARS = 1_000_000
+#: Stands for a null doc_id, which comes after all others.
+NO_ID = -(2**63)
 
 
 def simhash(texts: list[str | None], shingle_words: int = 5) -> np.ndarray:
@@ -97,7 +99,8 @@ def compare_edits(docs: DataFrame, partitions: int | None = None) -> DataFrame:
 
     In the edited copy the last third of a text gives way to the beginning of the next
     document's. Returns doc_id, n_chars, edited_sha256, both fingerprints, and the
-    likeness to the edited copy and to the next document. A null text is empty.
+    likeness to the edited copy and to the next document. A null text is empty, a
+    null doc_id is the smallest, and every row with a repeated doc_id has its own result.
     """
     spark = docs.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -106,6 +109,7 @@ def compare_edits(docs: DataFrame, partitions: int | None = None) -> DataFrame:
         ids: list[int] = []
         texts: list[str] = []
         size = 0
+        closed = False
 
         def done() -> pd.DataFrame:
             cuts = [len(x) // 3 for x in texts[:-1]]
@@ -125,7 +129,10 @@ def compare_edits(docs: DataFrame, partitions: int | None = None) -> DataFrame:
             )
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for doc_id, text, extra in zip(batch["doc_id"], batch["text"], batch["extra"], strict=True):
+                if closed:
+                    continue
+                closed = extra
                 ids.append(doc_id)
                 texts.append(text or "")
                 size += len(texts[-1])
@@ -136,4 +143,5 @@ def compare_edits(docs: DataFrame, partitions: int | None = None) -> DataFrame:
             yield done()
 
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    return with_next(docs.select("doc_id", "text"), partitions).mapInPandas(compare, schema)
+    rows = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
+    return with_next(rows, partitions).mapInPandas(compare, schema).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

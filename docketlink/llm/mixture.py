@@ -113,12 +113,16 @@ def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with the columns of ``docs``.
 
     The one document per slice where the last block ends is cut after its last
-    word taken; ``n_chars``, if there is one, follows the text.
+    word taken; ``n_chars``, if there is one, follows the text. Rows are told apart by
+    doc_id, source and text together; rows equal in all three share what they give.
     """
-    slim = mix_documents(docs, **options).where("taken > 0").select(F.col("doc_id").alias("mix_id"), F.col("size").alias("mix_size"), "taken")
-    copies = F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("mix_size")).cast("int") - 1)
-    rows = docs.join(slim, F.col("doc_id") == F.col("mix_id")).withColumn("mix_copy", F.explode(copies))
-    words = F.least(F.col("mix_size"), F.col("taken") - F.col("mix_copy") * F.col("mix_size"))
+    row = F.xxhash64("doc_id", "source", "text")
+    mix = mix_documents(docs.select(row.alias("doc_id"), "source", "text"), **options)
+    share = F.floor(F.sum("taken") / F.count(F.lit(1))).alias("mix_taken")
+    slim = mix.groupBy(F.col("doc_id").alias("mix_id")).agg(F.max("size").alias("mix_size"), share).where("mix_taken > 0")
+    copies = F.sequence(F.lit(0), F.ceil(F.col("mix_taken") / F.col("mix_size")).cast("int") - 1)
+    rows = docs.join(slim, row == F.col("mix_id")).withColumn("mix_copy", F.explode(copies))
+    words = F.least(F.col("mix_size"), F.col("mix_taken") - F.col("mix_copy") * F.col("mix_size"))
     cut = F.when(words == F.col("mix_size"), F.col("text")).otherwise(first_words("text", words))
     changed = {"text": cut} | ({"n_chars": F.length(cut).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
     return rows.select(*(changed.get(c, F.col(c)).alias(c) for c in docs.columns))

@@ -179,6 +179,13 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, bands: int = BAN
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """One document of each class, the one with the smallest doc_id, with its columns as they are."""
-    keep = near_duplicates(docs, **options).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(keep, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each class, with its columns as they are.
+
+    Rows are told apart by doc_id and text together, so a null or repeated doc_id
+    costs no document. Rows equal in both are one document.
+    """
+    row = F.xxhash64("doc_id", "text")
+    found = near_duplicates(docs.select(row.alias("doc_id"), "text"), **options)
+    keep = found.where("doc_id = class_id").select(F.col("doc_id").alias("kept_row")).distinct()
+    kept = docs.join(keep, row == F.col("kept_row")).dropDuplicates(["kept_row"])
+    return kept.select(*(docs[c] for c in docs.columns))

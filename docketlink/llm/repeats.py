@@ -248,16 +248,17 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated strings cut out of their texts; texts with nothing left go.
 
     A character that a cut divides goes too; ``n_chars``, if there is one, follows the text.
-    Rows of one doc_id must hold one text.
+    Rows are told apart by doc_id and text together.
     """
-    cut = remove_repeats(docs.where("text is not null")).where("size(removed) > 0")
+    row = F.xxhash64("doc_id", "text")
+    cut = remove_repeats(docs.where("text is not null").select(row.alias("doc_id"), "text")).where("size(removed) > 0")
 
     @F.pandas_udf("string")
     def whole_characters(kept: pd.Series) -> pd.Series:
         return pd.Series([x.decode("utf-8", "ignore") for x in kept], dtype=object)
 
     changed = cut.select(F.col("doc_id").alias("cut_id"), whole_characters("kept").alias("cut_text")).dropDuplicates(["cut_id"])
-    rows = docs.join(changed, F.col("doc_id") == F.col("cut_id"), "left")
+    rows = docs.join(changed, row == F.col("cut_id"), "left")
     left = F.when(F.col("cut_id").isNull(), F.col("text")).otherwise(F.col("cut_text"))
     values = {"text": left} | ({"n_chars": F.when(F.col("cut_id").isNull(), F.col("n_chars")).otherwise(F.length("cut_text"))} if "n_chars" in docs.columns else {})
     return rows.where(F.col("cut_id").isNull() | (F.btrim("cut_text", F.lit(" \t\n\x0b\f\r")) != "")).select(*(values.get(c, F.col(c)).alias(c) for c in docs.columns))

@@ -210,3 +210,26 @@ def test_empty_tables(spark, empty):
     assert packing.pack_documents(empty, path).isEmpty()
     assert repeats.remove_repeats(empty).isEmpty()
     assert toxicity.score_toxicity(empty, spark.createDataFrame([], "doc_id long, toxic int")).isEmpty()
+
+
+def test_null_and_repeated_ids(spark):
+    """Repeated rows, one id with two texts and rows without an id all keep their own results."""
+    rows = [(1, words(300, 1), "a"), (1, words(300, 1), "a"), (1, words(400, 2), None), (None, words(350, 3), "b"), (None, None, "b"), (2, "", "a"), (-5, words(90, 6), "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    ids = sorted(str(r[0]) for r in rows)
+    found = lambda df: sorted(str(r.doc_id) for r in df.collect())
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    assert found(quality_rules.quality_report(docs)) == ids
+    assert found(shards.shard_documents(docs, 4)) == ids
+    assert found(mixture.mix_documents(docs)) == ids
+    assert found(near_dedup.near_duplicates(docs)) == ids
+    assert found(fingerprints.compare_edits(docs, 3)) == ids
+    assert found(packing.pack_documents(docs, path)) == ids
+    assert found(repeats.remove_repeats(docs)) == ids
+    assert found(toxicity.score_toxicity(docs, spark.createDataFrame([(1, 1), (2, 0), (None, 1)], "doc_id long, toxic int"))) == ids
+
+    one_each = near_dedup.drop_near_duplicates(docs)
+    assert sorted(str(r.text) for r in one_each.collect()) == sorted({str(r[1]) for r in rows})
+    assert sorted(r.text for r in repeats.without_repeats(docs.where("text != ''")).collect()) == sorted([rows[2][1], rows[3][1], rows[6][1]])
+    texts = {r.text for r in mixture.take_mix(docs).collect()}
+    assert all(any((r[1] or "").startswith(t) for r in rows) for t in texts)
