@@ -7,7 +7,9 @@ thus agree on rare spellings. The log-likelihood ratios of a text are summed ove
 words that are clearly likelier in toxic text, as chance differences of all its other
 words would drown a single insult, and compared with the length of the text.
 
-All statistics live in tables of ``BUCKETS`` rows, whatever the size of the corpus.
+Counts are kept in Spark, one row per beginning of a word under its full 64-bit hash, so
+the model grows with the corpus. Only beginnings that labelled texts hold can tell the
+classes apart: after any other, both models give the same chances.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from pyspark.sql import functions as F
 
 from docketlink.llm.hashing import mix
 
-BUCKETS = 1 << 20
 LETTERS = 12
 DISCOUNT = 2.0
 #: Log ratio from which a word counts as toxic use.
@@ -33,36 +34,26 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 def spelled(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of each word's beginnings, from no letter to ``LETTERS``, and which are real.
+    """Hash of each word's beginnings, from no letter to ``LETTERS``, and which are real.
 
     The end of a word counts as a letter.
     """
     letters = np.array(words, dtype=f"U{LETTERS}").view(np.uint32).reshape(-1, LETTERS).astype(np.uint64)
-    state = np.zeros(len(words), dtype=np.uint64)
-    buckets = np.empty((len(words), LETTERS + 1), dtype=np.int64)
-    buckets[:, 0] = 0
+    states = np.zeros((len(words), LETTERS + 1), dtype=np.uint64)
     for i in range(LETTERS):
-        state = mix(state ^ (letters[:, i] + np.uint64(1)), 7)
-        buckets[:, i + 1] = 1 + (state % np.uint64(BUCKETS - 1)).astype(np.int64)
-    real = np.ones(letters.shape, dtype=bool)
-    real[:, 1:] = letters[:, :-1] > 0
-    return buckets, real
+        states[:, i + 1] = mix(states[:, i] ^ (letters[:, i] + np.uint64(1)), 7)
+    real = np.ones(states.shape, dtype=bool)
+    real[:, 2:] = letters[:, :-1] > 0
+    return states.view(np.int64), real
 
 
-def count_spellings(rows: DataFrame) -> DataFrame:
-    """Per bucket of ``rows`` (text, toxic): its parent, toxic and ordinary uses, and documents."""
+def count_words(rows: DataFrame) -> DataFrame:
+    """Per word of ``rows`` (text, toxic): its toxic and ordinary uses, and its documents."""
 
     def tally(counts: dict[int, Counter]) -> pd.DataFrame:
         words = list(counts[-1])
-        buckets, real = spelled(words)
-        at, parent = buckets[:, 1:][real], buckets[:, :-1][real]
-        weigh = lambda values: np.bincount(at, weights=np.repeat(values, real.sum(axis=1)), minlength=BUCKETS)
-        toxic, ordinary = (weigh(np.array([counts[c][w] for w in words], dtype=float)) for c in (1, 0))
-        spread = weigh(np.array(list(counts[-1].values()), dtype=float))
-        above = np.zeros(BUCKETS, dtype=np.int64)
-        above[at] = parent
-        used = np.flatnonzero(spread)
-        return pd.DataFrame({"bucket": used, "parent": above[used], "toxic": toxic[used], "ordinary": ordinary[used], "spread": spread[used]})
+        toxic, ordinary, spread = ([counts[c][w] for w in words] for c in (1, 0, -1))
+        return pd.DataFrame({"word": words, "toxic": toxic, "ordinary": ordinary, "spread": spread})
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = {c: Counter() for c in (0, 1, -1)}
@@ -78,32 +69,68 @@ def count_spellings(rows: DataFrame) -> DataFrame:
         if counts[-1]:
             yield tally(counts)
 
-    found = rows.select("text", "toxic").mapInPandas(count, "bucket long, parent long, toxic double, ordinary double, spread double")
-    return found.groupBy("bucket").agg(F.max("parent").alias("parent"), *(F.sum(c).alias(c) for c in ("toxic", "ordinary", "spread")))
+    found = rows.select("text", "toxic").mapInPandas(count, "word string, toxic long, ordinary long, spread long")
+    return found.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("toxic", "ordinary", "spread")))
+
 
+def count_spellings(rows: DataFrame) -> DataFrame:
+    """The counts of ``count_words`` per beginning of a word (state), with the one a letter shorter (parent)."""
+
+    def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            states, real = spelled(batch["word"].tolist())
+            above = np.column_stack([states[:, :1], states[:, :-1]])
+            found, first, at = np.unique(states[real], return_index=True, return_inverse=True)
+            each = real.sum(axis=1)
+            sums = {c: np.bincount(at, weights=np.repeat(batch[c].to_numpy(), each)).astype(np.int64) for c in ("toxic", "ordinary", "spread")}
+            yield pd.DataFrame({"state": found, "parent": above[real][first], **sums})
 
-def letter_ratios(counts: pd.DataFrame) -> np.ndarray:
-    """Log of toxic over ordinary probability for each bucket's last letter."""
-    at, parent = counts["bucket"].to_numpy(), counts["parent"].to_numpy()
+    found = count_words(rows).mapInPandas(spell, "state long, parent long, toxic long, ordinary long, spread long")
+    return found.groupBy("state").agg(F.max("parent").alias("parent"), *(F.sum(c).alias(c) for c in ("toxic", "ordinary", "spread")))
+
+
+def clear_spellings(counts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """What a word's log ratio exceeds ``CLEAR`` by, for the longest of these beginnings that it has.
+
+    ``counts`` holds all beginnings found in labelled texts. A letter that never follows
+    a beginning there changes the log ratio by the same amount whichever it is, and
+    letters after it by nothing. Beginnings that repeat a 0 before them are left out.
+    """
+    if counts.empty:
+        return np.zeros(1, dtype=np.int64), np.zeros(1)
+    counts = counts.sort_values("state")
+    states = counts["state"].to_numpy()
+    parent = np.searchsorted(states, counts["parent"].to_numpy())
+    start = np.searchsorted(states, 0)
     spread = counts["spread"].to_numpy(dtype=float)
-    shared = spread / np.bincount(parent, weights=spread, minlength=BUCKETS)[parent]
-    chance = []
-    for name in ("toxic", "ordinary"):
+    shared = spread / spread[parent]
+    ratio, value = np.zeros(len(states)), np.zeros(len(states))
+    for name, sign in (("toxic", 1), ("ordinary", -1)):
         own = counts[name].to_numpy(dtype=float)
-        total = np.bincount(parent, weights=own, minlength=BUCKETS)[parent]
         cut = np.minimum(own, DISCOUNT)
-        known = own - cut + np.bincount(parent, weights=cut, minlength=BUCKETS)[parent] * shared
-        chance.append(np.where(total > 0, known / np.maximum(total, 1), shared))
-    out = np.zeros(BUCKETS, dtype=np.float32)
-    out[at] = np.log(chance[0]) - np.log(chance[1])
-    return out
+        cut[start] = 0
+        left = np.bincount(parent, weights=cut, minlength=len(states))
+        known = (own - np.minimum(own, DISCOUNT) + left[parent] * shared) / np.maximum(own[parent], 1)
+        ratio += sign * np.log(np.where(own[parent] > 0, known, shared))
+        value += sign * np.log(np.where(left > 0, left / np.maximum(own, 1), 1))
+    ratio[start] = 0
+    above = parent
+    while (above != start).any():
+        ratio, above = ratio + ratio[above], above[above]
+    # The last step above reached the start, whose ratio is 0.
+    excess = np.maximum(ratio + value - CLEAR, 0)
+    kept = (excess > 0) | (excess[parent] > 0)
+    kept[start] = True
+    return states[kept], excess[kept]
 
 
 class _Scorer:
     """What a text's words exceed ``CLEAR`` by in all, and how many words it has."""
 
-    def __init__(self, ratios: np.ndarray):
-        self._ratios = ratios
+    def __init__(self, states: np.ndarray, excess: np.ndarray):
+        self._states, self._excess = states, excess
         self._known: dict[str, float] = {}
 
     def __call__(self, text: str | None) -> tuple[float, int]:
@@ -112,9 +139,10 @@ class _Scorer:
             if len(self._known) > 1_000_000:
                 self._known.clear()
                 new = list(set(words))
-            buckets, real = spelled(new)
-            ratio = (self._ratios[buckets[:, 1:]] * real).sum(axis=1)
-            self._known.update(zip(new, np.maximum(ratio - CLEAR, 0).tolist(), strict=True))
+            states, real = spelled(new)
+            at = np.minimum(np.searchsorted(self._states, states), len(self._states) - 1)
+            longest = LETTERS - np.argmax((real & (self._states[at] == states))[:, ::-1], axis=1)
+            self._known.update(zip(new, self._excess[at[np.arange(len(new)), longest]].tolist(), strict=True))
         return sum(map(self._known.__getitem__, words)), len(words)
 
 
@@ -153,10 +181,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABE
     texts = docs.select("doc_id", "text")
     judged = F.pmod(F.xxhash64("label_id", F.lit("judge")), F.lit(3)) == 0
     counts = count_spellings(texts.join(chosen.where(~judged), F.col("doc_id") == F.col("label_id"), "left"))
-    ratios = spark.sparkContext.broadcast(letter_ratios(counts.toArrow().to_pandas()))
+    # Beginnings of words in at most labelled_rows texts, however many documents there are.
+    seen = counts.where("toxic + ordinary > 0").toArrow().to_pandas()
+    clear = spark.sparkContext.broadcast(clear_spellings(seen))
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scorer = _Scorer(ratios.value)
+        scorer = _Scorer(*clear.value)
         for batch in batches:
             found = np.array([scorer(x) for x in batch.pop("text")], dtype=float).reshape(-1, 2)
             yield batch.assign(excess=found[:, 0], words=found[:, 1])

@@ -173,6 +173,35 @@ def test_toxicity_on_held_out_rows(spark):
     assert right >= 285 and len(scores) == 902 and scores[1000] == scores[1001] < 0.3
 
 
+def test_each_beginning_of_a_word_keeps_its_own_counts(spark):
+    """All log ratios follow from the counts of exactly the beginnings that the texts hold."""
+    # An insult made up for the test.
+    insult = " grumbix" * 40
+    texts = [(words(15_000, i, "abcdefghijklmnopqrstuvwxyz") + insult * (i % 3 == 2), i % 3 - 1) for i in range(6)]
+    counts = toxicity.count_spellings(spark.createDataFrame(texts, "text string, toxic int").repartition(3)).toPandas()
+    own = {c: Counter() for c in (-1, 0, 1)}
+    for text, toxic in texts:
+        for c, found in ((-1, set(text.split(" "))), (toxic, text.split(" ") if toxic >= 0 else [])):
+            own[c].update(w[:n] for x in found for w in [x + "$"] for n in range(len(w) + 1))
+    assert len(counts) == len(own[-1]) and counts.spread.sum() == own[-1].total() and counts.toxic.sum() == own[1].total()
+
+    below = {c: Counter() for c in (0, 1)}
+    for c in below:
+        for start, n in own[c].items():
+            below[c][start[:-1]] += min(n, toxicity.DISCOUNT) if start else 0
+
+    def chance(c: int, start: str) -> float:
+        shared, before = own[-1][start] / own[-1][start[:-1]], start[:-1]
+        return (max(own[c][start] - toxicity.DISCOUNT, 0) + below[c][before] * shared) / own[c][before] if own[c][before] else shared
+
+    score = toxicity._Scorer(*toxicity.clear_spellings(counts[counts.toxic + counts.ordinary > 0]))
+    some = [*texts[0][0].split(" ")[:2000], *texts[2][0].split(" ")[-2000:], "grumbixes"]
+    own[-1].update({"grumbixe": 1, "grumbixes": 1, "grumbixes$": 1})
+    wanted = [sum(np.log(chance(1, w[:n]) / chance(0, w[:n])) for n in range(1, len(w) + 1)) for w in (x + "$" for x in some)]
+    assert max(wanted) > toxicity.CLEAR
+    assert [score(x)[0] for x in some] == pytest.approx([max(x - toxicity.CLEAR, 0) for x in wanted], abs=1e-6)
+
+
 def test_repeats_are_removed_byte_by_byte(docs, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(b[i : i + 200] for b in data.values() for i in range(len(b) - 199))
