@@ -2,7 +2,8 @@
 
 Pages of one host are built from one template. Their element trees are aligned with
 a reference page by simple tree matching: a node whose text stays the same across
-pages belongs to the template, one whose text varies is a slot for content. Pages
+pages belongs to the template, one whose text varies is a slot for content. Versions of
+one article count as one page there, as what they share is content. Pages
 that mark their article are read there, less its template nodes; marked menus, forms, adverts, comments and the
 like never count.
 """
@@ -11,15 +12,21 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketlink.llm.hashing import shingles, word_hashes
+
 GROUP_PAGES = 200
 #: Sibling lists are matched exactly up to this many pairs, longer ones in order.
 MATCH_CELLS = 4_000
+#: Share of common three-word runs from which two articles are versions of one.
+SAME_ARTICLE = 0.4
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _MARK = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -140,24 +147,58 @@ def match(a: Node, b: Node, pairs: list[tuple[Node, Node]] | None = None) -> int
     return 1 + best[-1][-1]
 
 
-def template_nodes(pages: list[Node]) -> set[int]:
-    """Ids of text nodes that stay the same, at their place, in most of the aligned pages."""
+def template_nodes(pages: list[Node], versions: list[int]) -> set[int]:
+    """Ids of text nodes that stay the same, at their place, in most of the aligned pages.
+
+    Pages with the same number in ``versions`` count once.
+    """
     reference = pages[0]
-    places: dict[int, dict[str, list[int]]] = {}
-    for page in pages:
+    places: dict[int, dict[str, list[tuple[int, int]]]] = {}
+    for page, version in zip(pages, versions, strict=True):
         pairs: list[tuple[Node, Node]] = []
         match(reference, page, pairs)
         for place, node in pairs:
             if not node.tag:
-                places.setdefault(id(place), {}).setdefault(node.text.strip(), []).append(id(node))
+                places.setdefault(id(place), {}).setdefault(node.text.strip(), []).append((id(node), version))
+    every = len(set(versions))
     constant: set[int] = set()
     for texts in places.values():
         for nodes in texts.values():
-            if len(nodes) >= 3 and 2 * len(nodes) > len(pages):
-                constant.update(nodes)
+            seen = len({version for _, version in nodes})
+            if seen >= 3 and 2 * seen > every:
+                constant.update(node for node, _ in nodes)
     return constant
 
 
+def article_versions(trees: list[Node], marked: list[list[Node]]) -> list[int]:
+    """A number for each page, the same for versions of one article.
+
+    Marked articles are compared whole. Of other pages, texts that nearly all of them
+    hold are left out first, as menus would make any two pages alike.
+    """
+    texts = [[x for article in articles for x in blocks(article, set())] for articles in marked]
+    plain = {i: blocks(tree, set()) for i, tree in enumerate(trees) if not marked[i]}
+    spread = Counter(x for found in plain.values() for x in set(found))
+    filled = sum(map(bool, plain.values()))
+    for i, found in plain.items():
+        texts[i] = [x for x in found if 10 * spread[x] < 9 * filled]
+    runs, bounds = shingles(*word_hashes([" ".join(x) for x in texts]), size=3)
+    page = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    _, run = np.unique(runs, return_inverse=True)
+    page, run = np.divmod(np.unique(page * (len(run) + 1) + run), len(run) + 1)
+    times = np.bincount(run)
+    common = times > 1
+    held = np.zeros((len(texts), int(common.sum())), dtype=np.float32)
+    held[page[common[run]], (np.cumsum(common) - 1)[run[common[run]]]] = 1
+    own, both = np.bincount(page, minlength=len(texts)), held @ held.T
+    same = both >= SAME_ARTICLE * (own[:, None] + own - both)
+    np.fill_diagonal(same, True)
+    version = np.arange(len(texts))
+    while (lower := np.where(same, version, len(texts)).min(axis=1)).tolist() != version.tolist():
+        version = lower
+    return version.tolist()
+
+
 def _outside(node: Node) -> bool:
     return node.tag in _OUTSIDE or bool(node.mark and _MARKED.search(node.mark))
 
@@ -213,7 +254,7 @@ def extract_group(pages: list[str | None]) -> list[str]:
     """Main texts of pages of one host; a null or empty page has none."""
     trees = [parse(page or "") for page in pages]
     marked = [_articles(tree) for tree in trees]
-    constant = template_nodes(trees)
+    constant = template_nodes(trees, article_versions(trees, marked))
     texts = []
     for tree, articles in zip(trees, marked, strict=True):
         if articles:

@@ -223,6 +223,18 @@ def test_templates_fall_away_and_slots_stay():
     assert main_text.extract_group([article, None, ""]) == ["T\none\ntwo", "", ""]
 
 
+@pytest.mark.parametrize("frame", ["<article>%s</article>", "<div>%s</div>"])
+def test_versions_of_one_article_keep_what_they_share(frame):
+    """Three versions that differ in a few words of one paragraph, with and without a marked article."""
+    shared = [words(40, 1), words(40, 2)]
+    edited = words(40, 3).split(" ")
+    versions = ["\n".join([*shared, " ".join([*edited[:20], str(i), *edited[21:]])]) for i in range(3)]
+    page = lambda text: "<nav>menu</nav>" + frame % "".join(f"<p>{x}</p>" for x in text.split("\n"))
+    assert main_text.extract_group([page(x) for x in versions]) == versions
+    others = [words(50, i) for i in (7, 8)]
+    assert main_text.extract_group([page(x) for x in versions + others]) == versions + others
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "https://a.example/x", "<p>hello"), (2, None, None), (3, "no url", "")]
     found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
