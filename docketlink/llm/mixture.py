@@ -1,9 +1,9 @@
 """Mix sources to target weights with Sainte-Lague apportionment.
 
 Each source gets a target share of the words. Equal blocks of words are allotted
-to the sources by highest quotients, then each source's blocks to its slices in
-the same way. A slice lays its documents out in a seeded order and the first
-blocks are taken; past the end it starts again, so documents repeat evenly.
+to the sources by highest quotients. A source lays its documents out in a seeded
+order and the first blocks are taken; past the end it starts again, so documents
+repeat evenly.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketlink.llm.slices import before_in_slice, join_on, slice_count, with_slice
+from docketlink.llm.slices import join_on, running_total, slice_count
 from docketlink.sources.sinks import shared_work_dir, write_and_reload
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -87,22 +87,18 @@ def mix_documents(
     spark = docs.sparkSession
     size = F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(WORD)).cast("long")
     folder = shared_work_dir(spark, "mixture")
-    sized = write_and_reload(docs.select("doc_id", "source", size.alias("size")), f"{folder}/sizes")
-    dealt = with_slice(sized, slice_count(sized.count()), "doc_id")
-    cells = dealt.groupBy("source", "slice").agg(F.sum("size").alias("cell_size"))
+    turn = F.xxhash64("doc_id", F.lit(seed)).alias("turn")
+    sized = write_and_reload(docs.select("doc_id", "source", size.alias("size"), turn), f"{folder}/sizes")
 
-    targets = source_targets(cells.groupBy("source").agg(F.sum("cell_size").alias("source_size")), weights, share, most)
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
     blocks = F.round(F.sum("target").over(Window.partitionBy()) / block_words)
-    quotas = apportion(targets, [], "source", "target", blocks, "source_blocks")
-    cells = join_on(cells, quotas, ["source"])
-    cells = apportion(cells, ["source"], "slice", "cell_size", F.col("source_blocks"), "blocks")
-
-    cells = write_and_reload(cells, f"{folder}/blocks")
-    order = [F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id"), F.col("size")]
-    placed = join_on(dealt.withColumn("before", before_in_slice(F.col("size"), ["source"], order)), cells, ["source", "slice"])
-    words = F.least(F.col("blocks") * block_words, F.floor(F.col("cell_size") * F.lit(float(most))))
-    rounds = F.floor(words / F.greatest(F.col("cell_size"), F.lit(1)))
-    rest = words - rounds * F.col("cell_size")
+    quotas = write_and_reload(apportion(targets, [], "source", "target", blocks, "blocks"), f"{folder}/blocks")
+
+    laid_out = running_total(sized, ["source"], ["turn", "doc_id", "size"], F.col("size"), slice_count(sized.count()), "before")
+    placed = join_on(laid_out, quotas, ["source"])
+    words = F.least(F.col("blocks") * block_words, F.floor(F.col("source_size") * F.lit(float(most))))
+    rounds = F.floor(words / F.greatest(F.col("source_size"), F.lit(1)))
+    rest = words - rounds * F.col("source_size")
     last = F.least(F.greatest(rest - F.col("before"), F.lit(0)), F.col("size"))
     return placed.select(
         "doc_id", "source", "size", "source_size", "target", (rounds * F.col("size") + last).cast("long").alias("taken")
@@ -112,7 +108,7 @@ def mix_documents(
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, each as often as it is taken, with the columns of ``docs``.
 
-    The one document per slice where the last block ends is cut after its last
+    The one document per source where the last block ends is cut after its last
     word taken; ``n_chars``, if there is one, follows the text. Rows are told apart by
     doc_id, source and text together; rows equal in all three share what they give.
     """

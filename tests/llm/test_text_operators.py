@@ -83,6 +83,15 @@ def test_mix_meets_its_targets(docs):
     assert sum(len(WORD.findall(r.text)) for r in kept.collect()) == rows.taken.sum()
 
 
+def test_small_sources_meet_their_targets_beside_large_ones(spark, monkeypatch):
+    """With as many slices as a large corpus has, each document of a small source is alone in its slice."""
+    monkeypatch.setattr(mixture, "slice_count", lambda rows: 5000)
+    rows = [(i, words(10, i), "a") for i in range(64)] + [(i, words(1000, i), "b") for i in range(100, 120)]
+    found = mixture.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    by_source = found.groupby("source").agg(target=("target", "first"), taken=("taken", "sum"))
+    assert by_source.target["a"] == 1280 and ((by_source.taken - by_source.target).abs() <= 64).all()
+
+
 def test_highest_quotients_win(spark):
     votes = {"a": 53.1, "b": 24.3, "c": 22.7, "d": 0.0}
     parties = spark.createDataFrame(list(votes.items()), "party string, votes double")
