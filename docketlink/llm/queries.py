@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketlink.llm.divergence import source_divergence
 from docketlink.llm.fingerprints import compare_edits
 from docketlink.llm.main_text import extract_main_text
 from docketlink.llm.mixture import mix_documents
@@ -17,10 +18,18 @@ from docketlink.llm.repeats import remove_repeats
 from docketlink.llm.shards import shard_documents
 from docketlink.llm.token_files import read_token_files, write_token_files
 from docketlink.llm.toxicity import score_toxicity
+from docketlink.llm.url_rules import judge_urls
 from docketlink.sources.sinks import shared_work_dir
 
 #: From this score on a document is called toxic.
 TOXIC_FROM = 0.3
+#: Hosts and paths that are kept out of the corpus, and those let in all the same.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 
 
 def tokenizer_file(name: str) -> str:
@@ -88,3 +97,13 @@ def repeat_removal(spark: SparkSession, root: str) -> DataFrame:
     found = remove_repeats(_table(spark, root, "documents"))
     n_removed = (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed")
     return found.select("doc_id", "n_bytes", n_removed, F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_words(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and which words set each apart."""
+    return source_divergence(_table(spark, root, "documents"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the URL rules let each page in, and the rule that decides."""
+    return judge_urls(_table(spark, root, "pages"), spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
