@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketlink.llm.collocations import collocations
 from docketlink.llm.divergence import source_divergence
 from docketlink.llm.fingerprints import compare_edits
 from docketlink.llm.main_text import extract_main_text
@@ -107,3 +108,8 @@ def source_words(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether the URL rules let each page in, and the rule that decides."""
     return judge_urls(_table(spark, root, "pages"), spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
+
+
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of two and three words that each language binds most closely."""
+    return collocations(_table(spark, root, "documents"))
