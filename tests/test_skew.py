@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+from collections import Counter
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
+from docketlink.operators.link import unit_match_join
 from docketlink.plans import linkage
 from docketlink.plans.tables import StudyTables
 from docketlink.sources.tables import SCHEMAS
@@ -88,3 +91,31 @@ def test_adaptive_execution_splits_the_hot_partition(spark, hot_tables):
     assert rows == 60 * 2 + 3 * 60
     assert "isFinalPlan=true" in plan
     assert "isSkew=true" in plan or "skew=true" in plan
+
+
+def _unit_rows(spark, n_cases: int, n_events: int):
+    """Made-up cases and events of one crowded unit, half of them copies, and of 50 small ones."""
+    cases = spark.range(n_cases).selectExpr("'1' AS bbl", "'1A' AS unit", "id div 2 AS case_id")
+    events = spark.range(n_events).selectExpr("'1' AS building", "'1A' AS apartment", "if(id % 2 = 0, 0, id) AS event_id")
+    few = spark.range(50).selectExpr("cast(id + 2 AS string) AS bbl", "'1A' AS unit", "id AS case_id")
+    odd = spark.createDataFrame([(None, "1A", 1), ("1", None, 2)], "bbl string, unit string, case_id long")
+    return cases.union(few).union(odd), events.union(few).union(odd)
+
+
+def test_tasks_share_a_crowded_unit_with_default_settings(spark):
+    cases, events = _unit_rows(spark, 3_000, 4_000)
+    keys = (["bbl", "unit"], ["building", "apartment"])
+    pairs = unit_match_join(cases, events, *keys, pairs_per_task=500_000)
+    per_task = [r[1] for r in pairs.where("bbl = '1'").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 12_000_000 and len(per_task) >= 12 and max(per_task) <= 3_000_000
+
+
+def test_sliced_pairs_equal_a_plain_join(spark):
+    cases, events = _unit_rows(spark, 60, 90)
+    keys = (["bbl", "unit"], ["building", "apartment"])
+    condition = F.col("case_id") <= F.col("event_id")
+    plain = unit_match_join(cases, events, *keys, condition)
+    for limit in (10, 700, 5_399):
+        sliced = unit_match_join(cases, events, *keys, condition, pairs_per_task=limit)
+        assert sliced.columns == ["bbl", "unit", "case_id", "event_id"]
+        assert Counter(sliced.collect()) == Counter(plain.collect())
