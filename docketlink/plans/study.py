@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.sinks import shared_work_dir, write_table
+from ..sources.sinks import shared_work_dir, write_and_reload
 from . import extracts, linkage, reports, sheets
 from .tables import StudyTables, study_query
 
@@ -93,6 +93,14 @@ RUN_SCHEMA = T.StructType([
 ])
 
 
+def keep_stage(t: StudyTables, name: str, rows: DataFrame, path: str) -> DataFrame:
+    """Write a stage as a table; the stages after it read the written one."""
+    written = write_and_reload(rows, path)
+    if name in _MEMO_KEYS:
+        t.override(_MEMO_KEYS[name], written)
+    return written
+
+
 @study_query
 def full_study_run(t: StudyTables, output: str | None = None) -> DataFrame:
     """Run every stage and report, writing each as a table under ``output``.
@@ -107,11 +115,7 @@ def full_study_run(t: StudyTables, output: str | None = None) -> DataFrame:
     for step, (name, fn) in enumerate([*STAGES, *REPORTS,
                                        ("borough_breakdown", borough_breakdown)], start=1):
         path = f"{base}/{name}"
-        write_table(fn(t), path)
-        written = spark.read.parquet(path)
-        if name in _MEMO_KEYS:
-            t.override(_MEMO_KEYS[name], written)
-        rows.append((step, name, path, written.count()))
+        rows.append((step, name, path, keep_stage(t, name, fn(t), path).count()))
     return spark.createDataFrame(rows, RUN_SCHEMA)
 
 

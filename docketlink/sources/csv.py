@@ -1,11 +1,15 @@
 """CSV sources: typed scans, all-text scans and scans with several null tokens.
 
 Columns are found by their names in the header. Spark reads a file in parallel
-splits unless ``multi_line`` is set, which line breaks inside quoted fields need.
+splits unless ``multi_line`` is set, which line breaks inside quoted fields need; then
+each file is one task. Hand-typed sheets need it. Exported tables do too, and are
+written as many files for that reason (see :func:`docketlink.sources.sinks.csv_sink`).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +24,7 @@ def csv_scan_typed(
     path: str,
     schema: T.StructType,
     null_tokens: tuple[str, ...] = DEFAULT_NULL_TOKENS,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a headed CSV with declared column types.
 
@@ -40,7 +44,7 @@ def csv_scan_typed(
 
 
 def csv_scan_strings(
-    spark: SparkSession, path: str, columns: list[str] | None = None, multi_line: bool = True
+    spark: SparkSession, path: str, columns: list[str] | None = None, multi_line: bool = False
 ) -> DataFrame:
     """Read a headed CSV with every column as trimmed text.
 
@@ -51,7 +55,8 @@ def csv_scan_strings(
 
 
 def _exact_strings(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    return spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"').csv(path)
+    unused = f"null-{uuid.uuid4()}"  # Spark nulls this text wherever it stands, and '' by default
+    return spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"').option("nullValue", unused).csv(path)
 
 
 def csv_table(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
@@ -68,7 +73,7 @@ def csv_scan_null_tokens(
     path: str,
     tokens: tuple[str, ...],
     columns: list[str] | None = None,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a headed CSV as trimmed text, nulling several exact tokens in every column."""
     df = csv_scan_strings(spark, path, columns, multi_line)

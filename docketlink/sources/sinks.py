@@ -26,27 +26,34 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Write a headed CSV with null as an empty field, replacing the previous run."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("escape", '"')
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .csv(path)
-    )
+def csv_sink(df: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
+    """Write a headed CSV, replacing the previous run.
+
+    Null is an empty field and empty text a quoted one; text keeps its blanks, quotes
+    and line breaks, and times their microseconds and offset, so that
+    :func:`docketlink.sources.csv.csv_table` reads back what was written. A row whose
+    only column is null is lost, as CSV has no line for it. Files stay small, as each
+    is read by one task.
+    """
+    options = {
+        "header": True, "escape": '"', "nullValue": "", "emptyValue": '""', "maxRecordsPerFile": rows_per_file,
+        "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    }
+    df.write.mode("overwrite").options(**options).csv(path)
 
 
-def shared_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder for this run under the cluster's ``spark.checkpoint.dir``.
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the cluster's ``spark.checkpoint.dir`` names.
 
-    The setting names a folder every executor can reach; a machine-local
-    temporary folder would not survive the loss of an executor.
+    Every executor can reach it; a machine-local temporary folder would not survive
+    the loss of an executor.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return base.rstrip("/")
+
+
+def shared_work_dir(spark: SparkSession, label: str) -> str:
+    """A fresh folder for this run under :func:`shared_root`."""
+    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
