@@ -106,25 +106,15 @@ def mix_documents(
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, each as often as it is taken, with the columns of ``docs``.
+    """The documents of the mix, each as often as it is taken, with the columns of ``docs``, whatever their names.
 
-    The one document per source where the last block ends is cut after its last
-    word taken; ``n_chars``, if there is one, follows the text. Rows are told apart by
-    doc_id, source and text together; rows equal in all three share what they give.
+    The one document per source where the last block ends is taken whole or not at all,
+    whichever is nearer. Rows are told apart by doc_id, source and text together; rows
+    equal in all three share what they give.
     """
-    row = F.xxhash64("doc_id", "source", "text")
-    mix = mix_documents(docs.select(row.alias("doc_id"), "source", "text"), **options)
-    share = F.floor(F.sum("taken") / F.count(F.lit(1))).alias("mix_taken")
-    slim = mix.groupBy(F.col("doc_id").alias("mix_id")).agg(F.max("size").alias("mix_size"), share).where("mix_taken > 0")
-    copies = F.sequence(F.lit(0), F.ceil(F.col("mix_taken") / F.col("mix_size")).cast("int") - 1)
-    rows = docs.join(slim, row == F.col("mix_id")).withColumn("mix_copy", F.explode(copies))
-    words = F.least(F.col("mix_size"), F.col("mix_taken") - F.col("mix_copy") * F.col("mix_size"))
-    cut = F.when(words == F.col("mix_size"), F.col("text")).otherwise(first_words("text", words))
-    changed = {"text": cut} | ({"n_chars": F.length(cut).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return rows.select(*(changed.get(c, F.col(c)).alias(c) for c in docs.columns))
-
-
-def first_words(text: str, words: Column) -> Column:
-    """``text`` up to the end of its ``words``-th word: the white space inside stays."""
-    gaps = F.regexp_extract_all(F.col(text), F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    return F.array_join(F.slice(gaps, 1, words.cast("int")), "")
+    rows = docs.select(F.xxhash64("doc_id", "source", "text").alias("doc_id"), "source", "text", F.struct("*").alias("row"))
+    mix = mix_documents(rows.select("doc_id", "source", "text"), **options)
+    times = F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times")
+    slim = mix.where("size > 0").groupBy("doc_id").agg(times).where("times > 0")
+    copy = F.explode(F.sequence(F.lit(1), F.col("times")))
+    return rows.join(slim, "doc_id").select("row", copy).select("row.*")

@@ -147,5 +147,5 @@ def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The rows of ``docs`` that pass, with their columns as they are."""
-    return measure(docs).where(~base_failed() & verdict(rules)).select(*(docs[c] for c in docs.columns))
+    """The rows of ``docs`` that pass, with their columns as they are, whatever their names."""
+    return measure(docs.select("text", F.struct("*").alias("row"))).where(~base_failed() & verdict(rules)).select("row.*")

@@ -25,12 +25,12 @@ from docketlink.sources.sinks import shared_work_dir
 #: From this score on a document is called toxic.
 TOXIC_FROM = 0.3
 #: Hosts and paths that are kept out of the corpus, and those let in all the same.
-URL_RULES = [
-    ("net", "/", "block"),
-    ("example.net", "/en/", "allow"),
-    ("example.com", "/de/", "block"),
-    ("org", "/fr/", "allow"),
-]
+URL_RULES = """SELECT * FROM VALUES
+    ('net', '/', 'block'),
+    ('example.net', '/en/', 'allow'),
+    ('example.com', '/de/', 'block'),
+    ('org', '/fr/', 'allow')
+AS rules(host, path, verdict)"""
 
 
 def tokenizer_file(name: str) -> str:
@@ -107,7 +107,7 @@ def source_words(spark: SparkSession, root: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether the URL rules let each page in, and the rule that decides."""
-    return judge_urls(_table(spark, root, "pages"), spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
+    return judge_urls(_table(spark, root, "pages"), spark.sql(URL_RULES))
 
 
 def phrases(spark: SparkSession, root: str) -> DataFrame:

@@ -250,15 +250,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     A character that a cut divides goes too; ``n_chars``, if there is one, follows the text.
     Rows are told apart by doc_id and text together.
     """
-    row = F.xxhash64("doc_id", "text")
-    cut = remove_repeats(docs.where("text is not null").select(row.alias("doc_id"), "text")).where("size(removed) > 0")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text", F.struct("*").alias("row"))
+    cut = remove_repeats(rows.where("text is not null").select("doc_id", "text")).where("size(removed) > 0")
 
     @F.pandas_udf("string")
     def whole_characters(kept: pd.Series) -> pd.Series:
         return pd.Series([x.decode("utf-8", "ignore") for x in kept], dtype=object)
 
-    changed = cut.select(F.col("doc_id").alias("cut_id"), whole_characters("kept").alias("cut_text")).dropDuplicates(["cut_id"])
-    rows = docs.join(changed, row == F.col("cut_id"), "left")
-    left = F.when(F.col("cut_id").isNull(), F.col("text")).otherwise(F.col("cut_text"))
-    values = {"text": left} | ({"n_chars": F.when(F.col("cut_id").isNull(), F.col("n_chars")).otherwise(F.length("cut_text"))} if "n_chars" in docs.columns else {})
-    return rows.where(F.col("cut_id").isNull() | (F.btrim("cut_text", F.lit(" \t\n\x0b\f\r")) != "")).select(*(values.get(c, F.col(c)).alias(c) for c in docs.columns))
+    changed = cut.select("doc_id", whole_characters("kept").alias("cut_text")).dropDuplicates(["doc_id"])
+    rows = rows.join(changed, "doc_id", "left").where(F.col("cut_text").isNull() | (F.btrim("cut_text", F.lit(" \t\n\x0b\f\r")) != ""))
+    values = {"text": F.coalesce("cut_text", "text")}
+    if "n_chars" in docs.columns:
+        values["n_chars"] = F.when(F.col("cut_text").isNull(), F.col("row.n_chars")).otherwise(F.length("cut_text"))
+    return rows.select(*(values.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))

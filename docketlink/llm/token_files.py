@@ -23,6 +23,8 @@ from docketlink.sources.sinks import write_and_reload
 MAGIC = b"TOKBITS1"
 BLOCK_IDS = 4096
 _LANES = 32
+#: Stands for a null doc_id in files.
+NO_ID = -(2**63)
 
 
 def bits_for(vocabulary: int) -> int:
@@ -96,7 +98,8 @@ def write_token_files(
 ) -> DataFrame:
     """Encode all texts and write them in ascending doc_id order; returns file names with their ids.
 
-    Every document ends with ``end_id``; a null text has no other id. ``folder`` must
+    Every document ends with ``end_id``; a null text has no other id, and a null doc_id
+    comes first and stays null. An empty table gives no files. ``folder`` must
     be reachable by all executors. A file's name and content follow from its place
     in the order, so a task that runs again writes the same file.
     """
@@ -131,7 +134,7 @@ def write_token_files(
         if texts:
             yield flush()
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     return write_and_reload(ordered.mapInPandas(write, "file string, n_ids long"), f"{folder}/files")
 
 
@@ -150,9 +153,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     )
 
     files = spark.read.parquet(f"{folder}/files")
+    if files.isEmpty():
+        return spark.createDataFrame([], "doc_id long, start long, ids binary")
     before = F.sum("n_ids").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
     offsets = files.select("file", F.coalesce(before, F.lit(0)).alias("before"))
     content = spark.read.format("binaryFile").option("pathGlobFilter", "*.tok").load(f"{folder}/ids")
     named = content.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
     found = named.mapInPandas(read, "name string, doc_id long, in_file long, ids binary")
-    return found.join(offsets, found["name"] == offsets["file"]).select("doc_id", (F.col("before") + F.col("in_file")).alias("start"), "ids")
+    return found.join(offsets, found["name"] == offsets["file"]).select(
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), (F.col("before") + F.col("in_file")).alias("start"), "ids"
+    )

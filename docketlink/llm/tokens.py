@@ -50,13 +50,13 @@ class Encoder:
         parts = [text] if _UNCLEAR.search(text) else _PARTS.findall(text)
         known = self._known
         try:
-            return b"".join([known[x] for x in parts])
+            return b"".join(map(known.__getitem__, parts))
         except KeyError:
             pass
         if len(known) > self._most:
             known.clear()
         self._learn({x for x in parts if x not in known})
-        return b"".join([known[x] for x in parts])
+        return b"".join(map(known.__getitem__, parts))
 
     def many(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         return map(self.ids, texts)

@@ -80,7 +80,9 @@ def test_mix_meets_its_targets(docs):
     assert rows.set_index("doc_id").taken.sort_index().equals(again.set_index("doc_id").taken.sort_index())
     kept = mixture.take_mix(docs)
     assert kept.columns == docs.columns
-    assert sum(len(WORD.findall(r.text)) for r in kept.collect()) == rows.taken.sum()
+    whole = {r.doc_id: int(r.taken / r.size + 0.5) for r in rows.itertuples() if r.size}
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(whole)
+    assert {(r.doc_id, r.text) for r in kept.collect()} <= {(r.doc_id, r.text) for r in docs.collect()}
 
 
 def test_small_sources_meet_their_targets_beside_large_ones(spark, monkeypatch):
@@ -262,6 +264,58 @@ def test_empty_tables(spark, empty):
     assert toxicity.score_toxicity(empty, spark.createDataFrame([], "doc_id long, toxic int")).isEmpty()
 
 
+def _similar(one: Counter, two: Counter) -> bool:
+    shared = sum((one & two).values())
+    return shared >= 0.8 * (sum(one.values()) + sum(two.values()) - shared)
+
+
+@pytest.mark.parametrize("askers, members", [(500, 4000), (3, 5)])
+def test_near_duplicate_classes_equal_comparing_all_pairs(spark, monkeypatch, askers, members):
+    monkeypatch.setattr(near_dedup, "BLOCK_ASKERS", askers)
+    monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", members)
+    rng = random.Random(11)
+    texts = []
+    for family in range(6):  # made-up edits of one text; many differ more from each other than from it
+        base = words(260, 100 + family).split(" ")
+        for _ in range(25):
+            copy = list(base)
+            for at in rng.sample(range(len(base)), rng.randrange(12)):
+                copy[at] = words(1, rng.randrange(10**9))
+            texts.append(" ".join(copy))
+    texts += [words(3, 1), words(3, 1) + " ", "a a a a a a a a a", "a a a a a a a a a a"]
+    grams = [Counter(tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))) for w in map(str.split, texts)]
+    lowest = list(range(len(texts)))
+    for i, one in enumerate(grams):
+        for j in range(i):
+            if lowest[i] != lowest[j] and _similar(one, grams[j]):
+                old, new = max(lowest[i], lowest[j]), min(lowest[i], lowest[j])
+                lowest = [new if x == old else x for x in lowest]
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.class_id for r in found.orderBy("doc_id").collect()] == lowest
+    assert len(set(lowest)) > 10
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    """Extra columns that are named like those the stages make inside."""
+    names = "measures kept_row row copy times mix_id mix_taken size slice turn cut_id cut_text key words bands signature class_id node taken before".split()
+    rows = [(i, words(200, i), "a", *("x" for _ in names)) for i in range(4)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    for stage in (quality_rules.keep_good, near_dedup.drop_near_duplicates, repeats.without_repeats, mixture.take_mix):
+        kept = stage(docs)
+        assert kept.columns == docs.columns
+        assert set(map(tuple, kept.collect())) <= set(rows)
+
+
+def test_token_files_of_an_empty_table_and_null_ids(spark, scratch_dir, empty):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_token_files(empty, f"{scratch_dir}/none", path, 2, 50_257)
+    assert token_files.read_token_files(spark, f"{scratch_dir}/none").isEmpty()
+    docs = spark.createDataFrame([(None, "one two"), (None, None), (2**60 + 1, "one")], "doc_id long, text string")
+    token_files.write_token_files(docs, f"{scratch_dir}/some", path, 2, 50_257)
+    found = token_files.read_token_files(spark, f"{scratch_dir}/some").orderBy("start").collect()
+    assert [r.doc_id for r in found] == [None, None, 2**60 + 1]
+
+
 def test_null_and_repeated_ids(spark):
     """Repeated rows, one id with two texts and rows without an id all keep their own results."""
     rows = [(1, words(300, 1), "a"), (1, words(300, 1), "a"), (1, words(400, 2), None), (None, words(350, 3), "b"), (None, None, "b"), (2, "", "a"), (-5, words(90, 6), "a")]
