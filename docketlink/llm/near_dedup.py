@@ -27,6 +27,8 @@ ROWS = 5
 #: Documents of a bucket that ask together, and members that they ask at once.
 BLOCK_ASKERS = 500
 BLOCK_MEMBERS = 4000
+#: Ids of which the texts are fetched by sending the ids to all tasks; for more, both sides are shuffled.
+MOST_SENT = 1_000_000
 
 
 def weighted_shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,6 +165,13 @@ def _similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInPandas(keep, "a long, b long")
 
 
+def _texts(docs: DataFrame, rows: DataFrame, path: str) -> DataFrame:
+    """doc_id and text of the documents in ``rows``."""
+    asked = write_and_reload(rows.select("doc_id").distinct(), path)
+    few = asked.count() <= MOST_SENT
+    return docs.select("doc_id", "text").join(F.broadcast(asked) if few else asked, "doc_id", "left_semi")
+
+
 _BLOCK = ["band", "value", "asks", "answers"]
 
 
@@ -264,8 +273,8 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, bands: int = BAN
     stars = bucket.join(hubs, ["band", "value"]).where("doc_id != hub").select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
     stars = write_and_reload(_estimated(stars, signatures).where(F.col("near") >= least - margin), f"{folder}/stars")
     unsure = stars.where(F.col("near") < least + margin).select("a", "b")
-    asked = unsure.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    links = stars.where(F.col("near") >= least + margin).select("a", "b").union(_similar(unsure, docs.select("doc_id", "text").join(asked, "doc_id", "left_semi"), least))
+    texts = _texts(docs, unsure.select(F.explode(F.array("a", "b")).alias("doc_id")), f"{folder}/asked1")
+    links = stars.where(F.col("near") >= least + margin).select("a", "b").union(_similar(unsure, texts, least))
     links = write_and_reload(links, f"{folder}/links1")
 
     classes = components(links, f"{folder}/classes1")
@@ -273,7 +282,7 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, bands: int = BAN
     blocks = _blocks(write_and_reload(known, f"{folder}/known"), hubs).join(signatures, "doc_id")
     columns = "doc_id long, band int, value long, class_id long, asker boolean, asks long, answers long, signature binary"
     needed = write_and_reload(blocks.groupBy(*_BLOCK).applyInPandas(_screen(least - margin), columns), f"{folder}/needed")
-    texts = docs.select("doc_id", "text").join(needed.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = _texts(docs, needed, f"{folder}/asked2")
     more = needed.join(texts, "doc_id").groupBy(*_BLOCK).applyInPandas(_link(least - margin, least), "a long, b long").distinct()
     links = links.union(write_and_reload(more, f"{folder}/links2"))
 

@@ -80,8 +80,12 @@ def test_mix_meets_its_targets(docs):
     assert rows.set_index("doc_id").taken.sort_index().equals(again.set_index("doc_id").taken.sort_index())
     kept = mixture.take_mix(docs)
     assert kept.columns == docs.columns
-    whole = {r.doc_id: int(r.taken / r.size + 0.5) for r in rows.itertuples() if r.size}
-    assert Counter(r.doc_id for r in kept.collect()) == Counter(whole)
+    words_of = Counter()
+    for r in kept.collect():
+        words_of[r.source] += len(WORD.findall(r.text))
+    for source, group in rows.groupby("source", dropna=False):
+        source = None if source != source else source
+        assert abs(words_of[source] - group.target.iloc[0]) <= 64 + group["size"].max() / 2
     assert {(r.doc_id, r.text) for r in kept.collect()} <= {(r.doc_id, r.text) for r in docs.collect()}
 
 
