@@ -30,16 +30,6 @@ def parse_date_ymd(col: Column | str) -> Column:
     return F.when(c.rlike(YMD_PATTERN), F.try_to_date(F.translate(c, "-/", ""), "yyyyMMdd"))
 
 
-def expand_two_digit_year(year: Column, pivot: int = 69) -> Column:
-    """Two-digit years ``pivot``..99 become 19xx and 00..``pivot-1`` become 20xx."""
-    y = year.cast("int")
-    return (
-        F.when(F.length(year) == 4, y)
-        .when(y >= pivot, y + 1900)
-        .otherwise(y + 2000)
-    )
-
-
 def parse_date_mdy(col: Column | str, pivot: int = 69) -> Column:
     """Parse a month-first date (``M/D/YYYY`` or ``M/D/YY``), ignoring surrounding blanks.
 
@@ -52,23 +42,3 @@ def parse_date_mdy(col: Column | str, pivot: int = 69) -> Column:
     short = F.when(F.year(short) >= 2000 + pivot, F.add_months(short, -1200)).otherwise(short)
     parsed = F.when(four_digit_year, F.try_to_date(c, "M/d/yyyy")).otherwise(short)
     return F.when(c.rlike(MDY_PATTERN), parsed)
-
-
-def mdy_year(col: Column | str, pivot: int = 69) -> Column:
-    """The year of a month-first date text (two-digit years expanded), null if not that layout."""
-    c = trim_text(F.col(col) if isinstance(col, str) else col)
-    year = F.substring_index(c, "/", -1)
-    return F.when(c.rlike(MDY_PATTERN), expand_two_digit_year(year, pivot))
-
-
-def days_between(later: Column | str, earlier: Column | str) -> Column:
-    """Signed difference ``later - earlier`` in days (null if either is null)."""
-    a = F.col(later) if isinstance(later, str) else later
-    b = F.col(earlier) if isinstance(earlier, str) else earlier
-    return F.datediff(a, b)
-
-
-def shift_days(col: Column | str, days: int) -> Column:
-    """Move a date by a fixed number of days (negative moves back)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.date_add(c, days)

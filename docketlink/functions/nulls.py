@@ -30,11 +30,6 @@ def count_true(col: Column | str) -> Column:
     return F.count(F.when(_col(col), F.lit(1)))
 
 
-def sum_skip_nulls(col: Column | str) -> Column:
-    """Aggregate: sum of known values, 0 when none is known."""
-    return F.coalesce(F.sum(_col(col)), F.lit(0))
-
-
 def strict_sum(col: Column | str) -> Column:
     """Aggregate: sum that is null as soon as one input is null."""
     c = _col(col)
@@ -46,14 +41,3 @@ def strict_mean(col: Column | str) -> Column:
     """Aggregate: mean that is null as soon as one input is null (or no row exists)."""
     c = _col(col)
     return F.when(F.count(c) == F.count(F.lit(1)), F.avg(c))
-
-
-def strict_count_true(col: Column | str) -> Column:
-    """Aggregate: number of true flags, null when any flag is null."""
-    c = _col(col)
-    return F.when(F.count(c) == F.count(F.lit(1)), F.count(F.when(c, F.lit(1))))
-
-
-def as_flag(cond: Column) -> Column:
-    """An indicator that stays null when its condition is null (no ``otherwise``)."""
-    return F.when(cond, F.lit(True)).when(~cond, F.lit(False))

@@ -37,12 +37,6 @@ def split_address(col: Column | str, marker: str = "APT") -> tuple[Column, Colum
     return street, unit
 
 
-def strip_unit_prefix(col: Column | str, marker: str = "APT") -> Column:
-    """Remove the first ``marker`` followed by a blank, anywhere in the text."""
-    m = _java_literal(marker)
-    return F.regexp_replace(_col(col), f"(?s)^(.*?){m} ", "$1")
-
-
 def parse_number(col: Column | str) -> Column:
     """Read text as a double; anything that is not a plain decimal number is null."""
     c = _col(col)

@@ -1,45 +1,12 @@
-"""Aggregation operators: conditional counts, strict sums and means, roll-ups.
-
-All of them are plain ``groupBy().agg()`` expressions, so Spark computes them
-with partial (map-side) aggregation before any shuffle.
-"""
+"""Totals of a key repeated on each of its rows."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.nulls import count_true
-
-
-def conditional_counts(df: DataFrame, by: Sequence[str], flags: Mapping[str, Column]) -> DataFrame:
-    """Per group, the number of rows where each flag is true (nulls count as not true)."""
-    return df.groupBy(*by).agg(*[count_true(c).alias(n) for n, c in flags.items()])
-
-
-def match_coverage(df: DataFrame, key: str, event_id: str, flag: str) -> DataFrame:
-    """Distinct keys with and without any non-null event id: one row per flag value."""
-    per_key = df.groupBy(key).agg((F.count(event_id) > 0).alias(flag))
-    return per_key.groupBy(flag).agg(F.count(F.lit(1)).alias("n_cases"))
-
-
-def prevalence_rollup(counts: Sequence[str], prefix_n: str = "n_with_",
-                      prefix_pct: str = "pct_with_") -> list[Column]:
-    """Aggregates turning per-case counts into case counts and 0-1 shares."""
-    out: list[Column] = []
-    for c in counts:
-        out.append(F.count(F.when(F.col(c) > 0, 1)).alias(f"{prefix_n}{c}"))
-    for c in counts:
-        out.append((F.count(F.when(F.col(c) > 0, 1)) / F.count(F.lit(1))).alias(f"{prefix_pct}{c}"))
-    return out
-
-
-def fixed_base_share(n: Column, base: Column) -> Column:
-    """A count over a given base, null when the base is 0."""
-    return F.try_divide(n.cast("double"), base)
-
 
 def partition_total(df: DataFrame, key: str, cols: Sequence[str], name: str) -> DataFrame:
     """Repeat each key's strict total of several columns on every row of the key."""

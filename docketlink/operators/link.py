@@ -189,12 +189,3 @@ def enrich_join(base: DataFrame, key: str, *summaries: DataFrame) -> DataFrame:
     for s in summaries:
         out = out.join(s, on=key, how="left")
     return out
-
-
-def align_frequencies(
-    left: DataFrame, right: DataFrame, on: Sequence[str], left_n: str, right_n: str, n: str = "n"
-) -> DataFrame:
-    """Put two cohorts' counts side by side; levels found only on the right are lost."""
-    l = left.select(*on, F.col(n).alias(left_n))
-    r = right.select(*on, F.col(n).alias(right_n))
-    return l.join(r, on=list(on), how="left")

@@ -59,6 +59,14 @@ CLASSES = ("A", "B", "C")
 # --------------------------------------------------------------------------- cases
 
 
+def corrected_cases(t: StudyTables) -> DataFrame:
+    """Court case rows with the building and address of the correction list, where it has one."""
+    return override_join(
+        t.table("court_cases"), t.table("case_fixes"), ID,
+        {"bbl": "fixed_bbl", "std_addr": "fixed_std_addr"},
+    )
+
+
 @study_query
 def prepare_cases(t: StudyTables, unit_marker: str = "APT") -> DataFrame:
     """Patched, located cases: corrections applied, address split into street and unit.
@@ -70,10 +78,7 @@ def prepare_cases(t: StudyTables, unit_marker: str = "APT") -> DataFrame:
     """
 
     def build() -> DataFrame:
-        patched = override_join(
-            t.table("court_cases"), t.table("case_fixes"), ID,
-            {"bbl": "fixed_bbl", "std_addr": "fixed_std_addr"},
-        )
+        patched = corrected_cases(t)
         street, unit = split_address(F.col("std_addr"), unit_marker)
         out = patched.select(
             ID, "bbl", street.alias("std_addr"), unit.alias("std_apt"),

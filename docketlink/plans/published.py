@@ -1,7 +1,8 @@
 """The study's extracts and sheets as catalog tables for other tools.
 
-Each run writes a new folder and points the table there only when the write is
-complete, so a failed run leaves the previous table as it was.
+A table has two folders. Each run fills the one that is not in use and then points the
+table there, in one step: readers see the last complete run, a run that fails changes
+nothing for them, and no more than two runs take up space.
 """
 
 from __future__ import annotations
@@ -9,16 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docketlink.plans import extracts, sheets
-from docketlink.sources.sinks import shared_work_dir, write_and_reload
+from docketlink.sources.sinks import shared_root, write_and_reload
+
+
+def _location(spark: SparkSession, name: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
 
 
 def publish(df: DataFrame, name: str) -> DataFrame:
     """Write ``df``, make it the catalog table ``name`` and return what was written."""
     spark = df.sparkSession
-    path = shared_work_dir(spark, name)
+    exists = spark.catalog.tableExists(name)
+    slot = "b" if exists and _location(spark, name).endswith("/a") else "a"
+    path = f"{shared_root(spark)}/published/{name}/{slot}"
     written = write_and_reload(df, path)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    if exists and spark.table(name).schema == written.schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:  # new, or its columns changed
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source="parquet")
     return written
 
 

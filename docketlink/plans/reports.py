@@ -23,7 +23,7 @@ from ..operators.inference import (
     fisher_exact_test,
     welch_from_stats,
 )
-from ..operators.tabulate import cohort_tags, frequency_table, frequency_table_formatted
+from ..operators.tabulate import Frequency, frequency_table_formatted, frequency_tables
 from .linkage import ID, sample_violation_counts, violation_burden
 from .sheets import clean_general_sample, clean_violation_sample
 from .tables import StudyTables, study_query
@@ -136,8 +136,67 @@ def _violation(t: StudyTables) -> DataFrame:
     return clean_violation_sample(t)
 
 
-def _subsets_yes_no(df: DataFrame, col: str) -> DataFrame:
-    return cohort_tags(df, {"all": F.lit(True), "yes_no": is_in(col, YES_NO)}, "subset")
+# --------------------------------------------------------------------------- frequency tables
+
+
+def general_frequencies() -> dict[str, Frequency]:
+    """The frequency tables of the general sample by query name."""
+    abated, settled, judged = is_value("abatement", "Yes"), F.col("repairs_in_stip").isNotNull(), is_in("judgment", YES_NO)
+    unreported = (F.col("n_b_viols") == 0) & (F.col("n_c_viols") == 0) & (F.col("n_total_comp") == 0)
+    return {
+        "abatement_rate": Frequency("abatement"),
+        "representation_if_abated": Frequency("represented", abated),
+        "repairs_in_answer_rate": Frequency("repairs_in_answer"),
+        "service_defense_rate": Frequency("service_defense"),
+        "repairs_in_stip_rate": Frequency("repairs_in_stip"),
+        "repairs_by_public_housing": Frequency("repairs_in_stip", group="nycha", cohorts=_yes_and_no("nycha"), listed=False),
+        "repairs_by_representation": Frequency("repairs_in_stip", group="represented", cohorts=_yes_and_no("represented"), listed=False),
+        "answer_and_stip": Frequency(stip() & ans(), settled),
+        "stip_and_violation": Frequency(stip() & viol(), settled),
+        "all_condition_signals": Frequency(stip() & ans() & viol(), settled),
+        "any_condition_signal": Frequency(stip() | ans() | viol(), settled),
+        "repeat_repairs": Frequency(multi(), stip() & is_value("multiple_stips", "Yes")),
+        "complaints_if_repairs": Frequency(F.col("n_total_comp") > 0, stip()),
+        "inspection_if_unreported": Frequency(is_value("court_insp", "Yes"), stip() & unreported),
+        "abatement_by_cohort": Frequency("abatement", group="cohort", cohorts=seven_cohorts()),
+        "judgment_by_cohort": Frequency("judgment", judged, "cohort", outcome_cohorts()),
+    }
+
+
+def violation_frequencies() -> dict[str, Frequency]:
+    """The frequency tables of the violation sample by query name."""
+    subsets = lambda c: Frequency(c, group="subset", cohorts={"all": F.lit(True), "yes_no": is_in(c, YES_NO)})
+    return {
+        "vs_rent_regulation": Frequency("rent_reg"),
+        "vs_repairs_in_answer": Frequency("repairs_in_answer"),
+        "vs_repairs_in_stip": subsets("repairs_in_stip"),
+        "vs_abatement_rate": subsets("abatement"),
+        "vs_record_in_file": Frequency("viol_record_in_file"),
+        "vs_inspection_ordered": Frequency("insp_ordered"),
+        "vs_judgment_rate": subsets("judgment"),
+        "vs_abatement_by_representation": Frequency("abatement", group="represented", cohorts=_yes_and_no("represented"), listed=False),
+    }
+
+
+def _yes_and_no(column: str) -> dict[str, Column]:
+    return {v: is_value(column, v) for v in YES_NO}
+
+
+def all_frequencies(t: StudyTables) -> DataFrame:
+    """Every frequency table of the study, counted in one pass over each sample."""
+    general = frequency_tables(_general(t), general_frequencies())
+    return general.union(frequency_tables(_violation(t), violation_frequencies()))
+
+
+def _frequencies(t: StudyTables, tables: dict[str, Frequency], name: str) -> DataFrame:
+    """One frequency table: from the written ones of a full run, else counted on its own."""
+    sample = _violation if name.startswith("vs_") else _general
+    rows = t.kept("frequencies")
+    if rows is None:
+        rows = frequency_tables(sample(t), {name: tables[name]})
+    group = tables[name].group
+    labels = [F.col("cohort").alias(group)] if group else []
+    return rows.where(F.col("name") == name).select(*labels, "value", "is_total", "n", "percent", "valid_percent")
 
 
 # --------------------------------------------------------------------------- part I
@@ -146,7 +205,7 @@ def _subsets_yes_no(df: DataFrame, col: str) -> DataFrame:
 @study_query
 def abatement_rate(t: StudyTables) -> DataFrame:
     """Frequency of abatement outcomes in the coded general sample."""
-    return frequency_table(_general(t), "abatement")
+    return _frequencies(t, general_frequencies(), "abatement_rate")
 
 
 @study_query
@@ -165,39 +224,37 @@ def abatement_amount(t: StudyTables) -> DataFrame:
 @study_query
 def representation_if_abated(t: StudyTables) -> DataFrame:
     """Representation among general-sample cases that won an abatement."""
-    return frequency_table(_general(t).where(is_value("abatement", "Yes")), "represented")
+    return _frequencies(t, general_frequencies(), "representation_if_abated")
 
 
 @study_query
 def repairs_in_answer_rate(t: StudyTables) -> DataFrame:
     """Share of general-sample cases whose answer raised repairs."""
-    return frequency_table(_general(t), "repairs_in_answer")
+    return _frequencies(t, general_frequencies(), "repairs_in_answer_rate")
 
 
 @study_query
 def service_defense_rate(t: StudyTables) -> DataFrame:
     """Share of general-sample cases that raised a service defense."""
-    return frequency_table(_general(t), "service_defense")
+    return _frequencies(t, general_frequencies(), "service_defense_rate")
 
 
 @study_query
 def repairs_in_stip_rate(t: StudyTables) -> DataFrame:
     """Share of general-sample cases whose settlement included repairs."""
-    return frequency_table(_general(t), "repairs_in_stip")
+    return _frequencies(t, general_frequencies(), "repairs_in_stip_rate")
 
 
 @study_query
 def repairs_by_public_housing(t: StudyTables) -> DataFrame:
     """Repairs in settlement, for public-housing and other cases."""
-    s = _general(t).where(is_in("nycha", YES_NO))
-    return frequency_table(s, "repairs_in_stip", groups=["nycha"])
+    return _frequencies(t, general_frequencies(), "repairs_by_public_housing")
 
 
 @study_query
 def repairs_by_representation(t: StudyTables) -> DataFrame:
     """Repairs in settlement, for tenants with and without counsel."""
-    s = _general(t).where(is_in("represented", YES_NO))
-    return frequency_table(s, "repairs_in_stip", groups=["represented"])
+    return _frequencies(t, general_frequencies(), "repairs_by_representation")
 
 
 @study_query
@@ -220,56 +277,46 @@ def violation_shares(t: StudyTables, base: int | None = None) -> DataFrame:
     return stacked_aggregates(_general(t), cells)
 
 
-def _signal_table(t: StudyTables, signal: Column) -> DataFrame:
-    s = _general(t).where(F.col("repairs_in_stip").isNotNull())
-    return frequency_table(s, signal)
-
-
 @study_query
 def answer_and_stip(t: StudyTables) -> DataFrame:
     """Cases whose settlement and answer both raised repairs (rows with a known settlement)."""
-    return _signal_table(t, stip() & ans())
+    return _frequencies(t, general_frequencies(), "answer_and_stip")
 
 
 @study_query
 def stip_and_violation(t: StudyTables) -> DataFrame:
     """Cases whose settlement raised repairs in a unit with a B or C violation."""
-    return _signal_table(t, stip() & viol())
+    return _frequencies(t, general_frequencies(), "stip_and_violation")
 
 
 @study_query
 def all_condition_signals(t: StudyTables) -> DataFrame:
     """Cases where settlement, answer and violation record all signal bad conditions."""
-    return _signal_table(t, stip() & ans() & viol())
+    return _frequencies(t, general_frequencies(), "all_condition_signals")
 
 
 @study_query
 def any_condition_signal(t: StudyTables) -> DataFrame:
     """Cases where settlement, answer or violation record signals bad conditions."""
-    return _signal_table(t, stip() | ans() | viol())
+    return _frequencies(t, general_frequencies(), "any_condition_signal")
 
 
 @study_query
 def repeat_repairs(t: StudyTables) -> DataFrame:
     """Among repair settlements with several stipulations, how often repairs recur."""
-    s = _general(t).where(stip() & is_value("multiple_stips", "Yes"))
-    return frequency_table(s, multi())
+    return _frequencies(t, general_frequencies(), "repeat_repairs")
 
 
 @study_query
 def complaints_if_repairs(t: StudyTables) -> DataFrame:
     """Among repair settlements, cases that also had tenant complaints."""
-    return frequency_table(_general(t).where(stip()), F.col("n_total_comp") > 0)
+    return _frequencies(t, general_frequencies(), "complaints_if_repairs")
 
 
 @study_query
 def inspection_if_unreported(t: StudyTables) -> DataFrame:
     """Court-ordered inspections among repair settlements with no violation or complaint."""
-    s = _general(t).where(
-        stip() & (F.col("n_b_viols") == 0) & (F.col("n_c_viols") == 0)
-        & (F.col("n_total_comp") == 0)
-    )
-    return frequency_table(s, is_value("court_insp", "Yes"))
+    return _frequencies(t, general_frequencies(), "inspection_if_unreported")
 
 
 # --------------------------------------------------------------------------- part II
@@ -298,15 +345,13 @@ COHORT_PAY_TOKENS = {"control": K1, "stip": K2, "multi_ans": K2}
 @study_query
 def abatement_by_cohort(t: StudyTables) -> DataFrame:
     """Abatement rates within seven overlapping repair/violation cohorts."""
-    tagged = cohort_tags(_general(t), seven_cohorts())
-    return frequency_table(tagged, "abatement", groups=["cohort"])
+    return _frequencies(t, general_frequencies(), "abatement_by_cohort")
 
 
 @study_query
 def judgment_by_cohort(t: StudyTables) -> DataFrame:
     """Judgment rates (Yes/No rows) for the control, repair-settlement and repeat-repair cohorts."""
-    s = _general(t).where(is_in("judgment", YES_NO))
-    return frequency_table(cohort_tags(s, outcome_cohorts()), "judgment", groups=["cohort"])
+    return _frequencies(t, general_frequencies(), "judgment_by_cohort")
 
 
 @study_query
@@ -415,27 +460,25 @@ def abatement_exact_tests(t: StudyTables, conf: float = 0.95) -> DataFrame:
 @study_query
 def vs_rent_regulation(t: StudyTables) -> DataFrame:
     """Share of violation-sample cases in rent-regulated units."""
-    return frequency_table(_violation(t), "rent_reg")
+    return _frequencies(t, violation_frequencies(), "vs_rent_regulation")
 
 
 @study_query
 def vs_repairs_in_answer(t: StudyTables) -> DataFrame:
     """Share of violation-sample cases whose answer raised repairs."""
-    return frequency_table(_violation(t), "repairs_in_answer")
+    return _frequencies(t, violation_frequencies(), "vs_repairs_in_answer")
 
 
 @study_query
 def vs_repairs_in_stip(t: StudyTables) -> DataFrame:
     """Repairs in settlement in the violation sample, over all rows and over Yes/No rows."""
-    tagged = _subsets_yes_no(_violation(t), "repairs_in_stip")
-    return frequency_table(tagged, "repairs_in_stip", groups=["subset"])
+    return _frequencies(t, violation_frequencies(), "vs_repairs_in_stip")
 
 
 @study_query
 def vs_abatement_rate(t: StudyTables) -> DataFrame:
     """Abatement in the violation sample, over all rows and over Yes/No rows."""
-    tagged = _subsets_yes_no(_violation(t), "abatement")
-    return frequency_table(tagged, "abatement", groups=["subset"])
+    return _frequencies(t, violation_frequencies(), "vs_abatement_rate")
 
 
 @study_query
@@ -448,20 +491,19 @@ def vs_abatement_amount(t: StudyTables) -> DataFrame:
 @study_query
 def vs_record_in_file(t: StudyTables) -> DataFrame:
     """Share of violation-sample files that contain the violation record."""
-    return frequency_table(_violation(t), "viol_record_in_file")
+    return _frequencies(t, violation_frequencies(), "vs_record_in_file")
 
 
 @study_query
 def vs_inspection_ordered(t: StudyTables) -> DataFrame:
     """Share of violation-sample cases where the court ordered an inspection."""
-    return frequency_table(_violation(t), "insp_ordered")
+    return _frequencies(t, violation_frequencies(), "vs_inspection_ordered")
 
 
 @study_query
 def vs_judgment_rate(t: StudyTables) -> DataFrame:
     """Judgment rate in the violation sample, over all rows and over Yes/No rows."""
-    tagged = _subsets_yes_no(_violation(t), "judgment")
-    return frequency_table(tagged, "judgment", groups=["subset"])
+    return _frequencies(t, violation_frequencies(), "vs_judgment_rate")
 
 
 @study_query
@@ -560,8 +602,7 @@ def vs_violations_per_case(t: StudyTables) -> DataFrame:
 @study_query
 def vs_abatement_by_representation(t: StudyTables) -> DataFrame:
     """Abatement rates in the violation sample for represented and unrepresented tenants."""
-    v = _violation(t).where(is_in("represented", YES_NO))
-    return frequency_table(v, "abatement", groups=["represented"])
+    return _frequencies(t, violation_frequencies(), "vs_abatement_by_representation")
 
 
 # --------------------------------------------------------------------------- distributions

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import mdy_year
+from ..functions.dates import parse_date_mdy
 from ..functions.text import nullify_tokens, parse_currency, trim_text
 from ..operators.clean import fill_nulls, normalize_headers, recode_values
 from ..operators.link import enrich_join
@@ -114,7 +114,7 @@ def clean_violation_sample(t: StudyTables, output: str | None = None) -> DataFra
         )
         df = recode_values(df, "abatement", {"NO": "No"})
         df = df.withColumns({
-            c: F.when(~F.coalesce(mdy_year(F.col(c)) < 1900, F.lit(False)), F.col(c))
+            c: F.when(~F.coalesce(F.year(parse_date_mdy(c)) < 1900, F.lit(False)), F.col(c))
             for c in ("date_of_stip", "date_answer")
         })
         return df.withColumn("abatement_amt_num", parse_currency(F.col("abatement_amt")))

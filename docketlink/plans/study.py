@@ -49,6 +49,9 @@ STAGES: list[tuple[str, Callable[[StudyTables], DataFrame]]] = [
     ("clean_general_sample", sheets.clean_general_sample),
     ("assemble_violation_sample", sheets.assemble_violation_sample),
     ("clean_violation_sample", sheets.clean_violation_sample),
+    ("sample_cases", linkage.sample_cases),
+    ("sample_violation_cases", linkage.sample_violation_cases),
+    ("frequencies", reports.all_frequencies),
 ]
 
 # Memo keys under which later stages look up the written tables.
@@ -64,6 +67,7 @@ _MEMO_KEYS = {
     "clean_general_sample": "clean_general_sample",
     "assemble_violation_sample": "assemble_violation_sample",
     "clean_violation_sample": "clean_violation_sample",
+    "frequencies": "frequencies",
 }
 
 REPORTS: list[tuple[str, Callable[[StudyTables], DataFrame]]] = [
@@ -146,7 +150,7 @@ def borough_breakdown(t: StudyTables) -> DataFrame:
         F.count(F.when(F.col("comp"), 1)).alias("n_with_complaint"),
         F.avg(F.col("comp").cast("double")).alias("pct_with_complaint"),
     )
-    case_bbl = t.table("court_cases").groupBy(ID).agg(F.min("bbl").alias("bbl"))
+    case_bbl = linkage.corrected_cases(t).groupBy(ID).agg(F.min("bbl").alias("bbl"))
     coded = sheets.clean_general_sample(t).join(case_bbl, ID, "left")
     by_coded = coded.groupBy(boro.alias("borough")).agg(
         F.count(F.lit(1)).alias("n_coded"),

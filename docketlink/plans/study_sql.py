@@ -234,7 +234,7 @@ _gen_clean_cols = ",\n         ".join(
 _vs_clean_cols = ",\n         ".join(
     (f"CASE WHEN ({_clean(c, _VS_TOKENS)}) = 'NO' THEN 'No' ELSE {_clean(c, _VS_TOKENS)} END AS {c}"
      if c == "abatement" else
-     f"CASE WHEN coalesce({_mdy_year(_clean(c, _VS_TOKENS))} < 1900, false) THEN NULL "
+     f"CASE WHEN coalesce(year({_mdy(_clean(c, _VS_TOKENS))}) < 1900, false) THEN NULL "
      f"ELSE {_clean(c, _VS_TOKENS)} END AS {c}"
      if c in ("date_of_stip", "date_answer") else f"{_clean(c, _VS_TOKENS)} AS {c}")
     for c in _VSHEET_COLS
@@ -278,8 +278,11 @@ vs AS (
 ALL_STAGES = "WITH" + EXTRACTS + "," + LOCATED + "," + SAMPLE + "," + SHEETS + "\n"
 
 
-def _freq(base: str, value: str, group: str | None = None) -> str:
-    """A frequency table (levels, null level and a total row) over the rows of ``base``."""
+def _freq(base: str, value: str, group: str | None = None, listed: str = "") -> str:
+    """A frequency table (levels, null level and a total row) over the rows of ``base``.
+
+    The groups in ``listed`` have a total row even without rows.
+    """
     if group is None:
         return ALL_STAGES + f"""
 , fb AS (SELECT CAST({value} AS VARCHAR) AS v FROM {base})
@@ -289,7 +292,7 @@ SELECT v AS value, false AS is_total, count(*) AS n,
          AS valid_percent
 FROM fb GROUP BY v
 UNION ALL
-SELECT NULL, true, count(*), 1.0, CASE WHEN count(v) > 0 THEN 1.0 END FROM fb HAVING count(*) > 0
+SELECT NULL, true, count(*), CASE WHEN count(*) > 0 THEN 1.0 END, CASE WHEN count(v) > 0 THEN 1.0 END FROM fb
 """
     return ALL_STAGES + f"""
 , fb AS (SELECT {group} AS g, CAST({value} AS VARCHAR) AS v FROM {base}),
@@ -300,7 +303,7 @@ SELECT fb.g AS {group}, fb.v AS value,
 FROM fb JOIN ft ON fb.g = ft.g GROUP BY fb.g, fb.v, ft.n_all, ft.n_known
 UNION ALL
 SELECT g, NULL, true, n_all, 1.0, CASE WHEN n_known > 0 THEN 1.0 END FROM ft
-"""
+""" + (f"UNION ALL SELECT g, NULL, true, 0, NULL, NULL FROM (VALUES {listed}) l(g) WHERE g NOT IN (SELECT g FROM ft)" if listed else "")
 
 
 _ANS = "coalesce(repairs_in_answer = 'Yes', false)"
@@ -515,14 +518,20 @@ _SEVEN = f"""
   UNION ALL SELECT 'viol_ans_stip', abatement FROM gs WHERE {_VIOL} AND {_ANS} AND {_STIP}
   UNION ALL SELECT 'viol_or_ans_or_stip', abatement FROM gs WHERE {_VIOL} OR {_ANS} OR {_STIP}
 """
-ABATEMENT_BY_COHORT_SQL = _freq(f"({_SEVEN})", "abatement", "cohort")
+ABATEMENT_BY_COHORT_SQL = _freq(
+    f"({_SEVEN})", "abatement", "cohort",
+    "('ans'), ('stip'), ('multi'), ('ans_stip'), ('viol'), ('viol_ans_stip'), ('viol_or_ans_or_stip')",
+)
 
 _THREE = f"""
   SELECT 'control' AS cohort, * FROM gs WHERE {_CONTROL}
   UNION ALL SELECT 'stip', * FROM gs WHERE {_STIP}
   UNION ALL SELECT 'multi_ans', * FROM gs WHERE {_MULTI} AND {_ANS}
 """
-JUDGMENT_BY_COHORT_SQL = _freq(f"(SELECT * FROM ({_THREE}) WHERE judgment IN ('Yes', 'No'))", "judgment", "cohort")
+JUDGMENT_BY_COHORT_SQL = _freq(
+    f"(SELECT * FROM ({_THREE}) WHERE judgment IN ('Yes', 'No'))", "judgment", "cohort",
+    "('control'), ('stip'), ('multi_ans')",
+)
 
 _K1 = "'DISCON', 'pay agreement', 'DEFAULT'"
 _K2 = _K1 + ", 'MOVEOUT', 'TRIAL', 'Yes'"
@@ -598,7 +607,7 @@ VS_INSPECTION_ORDERED_SQL = _freq("vs", "insp_ordered")
 def _yes_no_subsets(col: str) -> str:
     base = (f"(SELECT 'all' AS subset, * FROM vs UNION ALL "
             f"SELECT 'yes_no', * FROM vs WHERE {col} IN ('Yes', 'No'))")
-    return _freq(base, col, "subset")
+    return _freq(base, col, "subset", "('all'), ('yes_no')")
 
 
 VS_REPAIRS_IN_STIP_SQL = _yes_no_subsets("repairs_in_stip")

@@ -37,6 +37,10 @@ class StudyTables:
             self._memo[name] = build()
         return self._memo[name]
 
+    def kept(self, name: str) -> DataFrame | None:
+        """The table or stage ``name`` if it was built or given before."""
+        return self._memo.get(name)
+
     def override(self, name: str, df: DataFrame) -> None:
         """Use ``df`` for a table or stage (for example a written and reloaded stage)."""
         self._memo[name] = df

@@ -19,3 +19,12 @@ def test_runs_replace_the_table_only_when_complete(spark, data_dir):
     with pytest.raises(Exception, match="broken"):
         published.publish(failing, "extract_violations")
     assert spark.table("extract_violations").count() == expected.count()
+
+    places = []
+    for n in (1, 2, 3):
+        published.publish(spark.range(n), "numbers")
+        places.append(spark.table("numbers").inputFiles()[0].rsplit("/", 2)[1])
+        assert spark.table("numbers").count() == n
+    assert places == ["a", "b", "a"]
+    published.publish(spark.range(2).selectExpr("id AS other"), "numbers")
+    assert spark.table("numbers").columns == ["other"]
