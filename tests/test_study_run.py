@@ -13,7 +13,9 @@ def test_full_run_writes_every_stage(spark, data_dir, scratch_dir):
     fresh = StudyTables(spark, root)
     for name, fn in (("serious_open_at_filing", linkage.serious_open_at_filing),
                      ("case_complaint_counts", linkage.case_complaint_counts),
-                     ("abatement_rate", reports.abatement_rate)):
+                     ("abatement_rate", reports.abatement_rate),
+                     ("judgment_by_cohort", reports.judgment_by_cohort),
+                     ("vs_repairs_in_stip", reports.vs_repairs_in_stip)):
         written = spark.read.parquet(rows[name].path)
         lazy = fn(fresh)
         assert rows[name].n_rows == lazy.count()
