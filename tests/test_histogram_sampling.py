@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from docketlink.operators.histogram import histogram_by_count, histogram_by_width
+from docketlink.operators import sampling
 from docketlink.operators.sampling import sample_exact_n
 
 
@@ -46,3 +47,11 @@ def test_sample_exact_n_properties(spark):
     c = sorted(r.id for r in sample_exact_n(df, "id", 40, seed=8).collect())
     assert len(a) == len(set(a)) == 40 and a == b and a != c
     assert sample_exact_n(df, "id", 10_000, seed=7).count() == 500
+
+
+def test_large_samples_draw_the_same_ids(spark, monkeypatch):
+    ids = spark.range(5000).selectExpr("cast(id div 2 AS string) AS id")
+    drawn = lambda n: sorted(r[0] for r in sample_exact_n(ids, "id", n, 7).collect())
+    together = {n: drawn(n) for n in (11, 1200, 2500, 9000)}
+    monkeypatch.setattr(sampling, "MOST_ORDERED", 10)
+    assert {n: drawn(n) for n in together} == together
