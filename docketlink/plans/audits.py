@@ -1,8 +1,8 @@
 """Checks and breakdowns of the linkage itself: versions, missed links, hot buildings, follow-ups.
 
-A unit with very many cases and events never forms their product here: events
-and cases are reduced to distinct days or keys first, and matches are tested
-with semi-joins, joins to unique keys, or a window over a unit's days.
+Events and cases are reduced to distinct days or keys first, and matches are tested
+with semi-joins, joins to unique keys, or a window over a unit's days. Only
+``open_or_cleared_at_filing`` pairs each case with the violations open in its unit.
 """
 
 from __future__ import annotations

@@ -8,11 +8,7 @@ from docketlink.plans import extracts, linkage
 from docketlink.plans.tables import StudyTables
 from docketlink.sources.csv import csv_scan_null_tokens, csv_scan_strings, csv_scan_typed
 from docketlink.sources.sinks import csv_sink
-from docketlink.streaming.incremental_extract import (
-    append_to_table,
-    complaint_stream,
-    violation_stream,
-)
+from docketlink.streaming.incremental_extract import run_incremental_extracts
 
 
 def test_csv_round_trip(spark, scratch_dir):
@@ -57,19 +53,15 @@ def test_incremental_extract_matches_batch(spark, data_dir, scratch_dir):
     out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
     first_v.write.parquet(f"{src_v}/batch=1")
     first_c.write.parquet(f"{src_c}/batch=1")
-    for q in (append_to_table(violation_stream(spark, src_v), f"{out}/v", f"{ck}/v"),
-              append_to_table(complaint_stream(spark, src_c), f"{out}/c", f"{ck}/c")):
-        q.awaitTermination()
+    run_incremental_extracts(spark, src_v, src_c, out, ck)
     # late rows land as new files; the second run reads only those
     late_v.write.parquet(f"{src_v}/batch=2")
     late_c.write.parquet(f"{src_c}/batch=2")
-    for q in (append_to_table(violation_stream(spark, src_v), f"{out}/v", f"{ck}/v"),
-              append_to_table(complaint_stream(spark, src_c), f"{out}/c", f"{ck}/c")):
-        q.awaitTermination()
+    run_incremental_extracts(spark, src_v, src_c, out, ck)
     t = StudyTables(spark, root)
     batch_v = extracts.extract_violations(t)
     batch_c = extracts.extract_complaints(t)
-    inc_v = spark.read.parquet(f"{out}/v").select(*batch_v.columns)
-    inc_c = spark.read.parquet(f"{out}/c").select(*batch_c.columns)
+    inc_v = spark.read.parquet(f"{out}/violations").select(*batch_v.columns)
+    inc_c = spark.read.parquet(f"{out}/complaints").select(*batch_c.columns)
     assert inc_v.exceptAll(batch_v).count() == 0 and batch_v.exceptAll(inc_v).count() == 0
     assert inc_c.exceptAll(batch_c).count() == 0 and batch_c.exceptAll(inc_c).count() == 0
