@@ -18,30 +18,37 @@ BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 #: Room for the place of a word in its text: 2**26 words.
 PLACE_BITS = 26
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French, Spanish, Portuguese, Italian, Dutch, Swedish, Polish and Turkish.
 STOP_WORDS = (
     "the of and to in is that it was for on are as with by this be at from or an not have has "
     "der die das und ist nicht mit ein eine von zu den auf für sich im dem des auch es als "
     "le la les de des et est un une du dans que qui en pour pas sur par avec au "
-    "el los las y del se con una no para por su al lo como más"
+    "el los las y del se con una no para por su al lo como más "
+    "o os da em um uma não com do na que foi il di che è della per non sono het een van dat niet zijn met "
+    "och att det som på är av för i w z się nie na że jest ve bir bu için ile da de"
 ).split()
 
 
 class Rule(NamedTuple):
-    """``low <= measure / base <= high``; a limit of None is open."""
+    """``low <= measure / base <= high``; a limit of None is open.
+
+    The rule is waived where the measure ``unless`` exceeds half of ``word_chars``.
+    """
 
     measure: str
     base: str | None
     low: float | None
     high: float | None
+    unless: str | None = None
 
 
-#: A document is kept when every rule holds.
+#: A document is kept when every rule holds. All stop words are in Latin letters, so text in
+#: other scripts is not asked for them.
 RULES = (
     Rule("word_chars", "n_words", 2.0, 14.0),
     Rule("n_symbols", "n_words", None, 0.3),
     Rule("n_shouts", "n_words", None, 0.3),
-    Rule("n_stop_words", "n_words", 0.02, None),
+    Rule("n_stop_words", "n_words", 0.02, None, unless="n_other_letters"),
     Rule("n_dup_lines", "n_lines", None, 0.5),
 )
 
@@ -104,6 +111,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             count(F.length(F.array_join(words, ""))).alias("word_chars"),
             count(found(f"[{SYMBOLS}]")).alias("n_symbols"),
             count(found("!")).alias("n_shouts"),
+            count(found(r"[\p{L}\p{M}&&[^\p{IsLatin}]]")).alias("n_other_letters"),
             count(F.size(lines)).alias("n_lines"),
             count(F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
             count(F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS)))).alias("n_stop_words"),
@@ -121,10 +129,14 @@ def verdict(rules: tuple[Rule, ...] = RULES, measures: str = "measures") -> Colu
         value = F.col(f"{measures}.{rule.measure}").cast("double")
         if rule.base:
             value = value / F.greatest(F.col(f"{measures}.{rule.base}"), F.lit(1))
+        holds = F.lit(True)
         if rule.low is not None:
-            kept = kept & (value >= rule.low)
+            holds = holds & (value >= rule.low)
         if rule.high is not None:
-            kept = kept & (value <= rule.high)
+            holds = holds & (value <= rule.high)
+        if rule.unless:
+            holds = holds | (F.col(f"{measures}.{rule.unless}") * 2 > F.col(f"{measures}.word_chars"))
+        kept = kept & holds
     return kept
 
 

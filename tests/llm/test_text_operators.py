@@ -61,6 +61,20 @@ def test_quality_rules_run_without_python(docs):
     assert "Python" not in plan and "Exchange hash" not in plan
 
 
+def test_ordinary_text_is_kept_in_any_language(spark):
+    """Shuffled sentences made up for the test; a text of no known language in Latin letters still goes."""
+    plain = {
+        "ru": "Вчера вечером мы долго гуляли вдоль реки и говорили о новой книге, которую {} написал для детей.",
+        "zh": "昨天 晚上 我们 沿着 河边 散步 谈论 那本 新书 {} 孩子 喜欢 故事",
+        "pt": "Ontem à noite fomos a pé até o rio e falamos da casa que {} não quis vender em maio.",
+        "none": "Grwx plont vrask timbo quell drast fnorp glimt wozz krend {} blarf snock twim pragg",
+    }
+    mixed = lambda text, seed: " ".join(random.Random(seed).sample(text.split(" "), text.count(" ") + 1)).format(words(2, seed))
+    rows = [(lang, " ".join(mixed(text, i) for i in range(9))) for lang, text in plain.items()]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    assert {r.lang for r in quality_rules.keep_good(docs).collect()} == {"ru", "zh", "pt"}
+
+
 def test_shards_are_gapless_and_grow_into_the_new_one(docs):
     rows = shards.shard_documents(docs, 4).toPandas()
     assert all(sorted(part) == list(range(len(part))) for _, part in rows.groupby("shard").slot)
