@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 from docketlink.llm.hashing import shingles, word_hashes
 
 GROUP_PAGES = 200
-#: Sibling lists are matched exactly up to this many pairs, longer ones in order.
+#: Sibling lists are matched exactly up to this many pairs; longer ones are first cut at siblings with equal content.
 MATCH_CELLS = 4_000
+#: Elements nested deeper become siblings, as in browsers.
+MOST_LEVELS = 200
 #: Share of common three-word runs from which two articles are versions of one.
 SAME_ARTICLE = 0.4
 
@@ -36,28 +39,30 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _OUTSIDE = frozenset("nav footer aside form head script style noscript template button select menu dialog iframe svg textarea title".split())
-_MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|nav\w*|menu|breadcrumbs?"
-    r"|sidebar|footer|masthead|site-header|comments?|respond|replies|share|sharing|social|related|complementary|contentinfo)(?=$|[\s_-])",
-    re.I,
+_MARKS = (
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|nav\w*|menu|breadcrumbs?"
+    r"|sidebar|footer|masthead|site-header|comments?|respond|replies|share|sharing|social|related|complementary|contentinfo)"
 )
+_MARKED = re.compile(rf"(?:^|[\s_-]){_MARKS}(?=$|[\s_-])", re.I)
+#: Inside an article only a whole attribute counts: ``share-buttons``, but not ``market share``.
+_MARKED_WHOLE = re.compile(rf"^{_MARKS}(?:[_-][\w-]*)?$", re.I | re.M)
 
 
 class Node:
     """An element, or a piece of text when ``tag`` is empty."""
 
-    __slots__ = ("tag", "mark", "text", "children", "size")
+    __slots__ = ("tag", "mark", "text", "children")
 
     def __init__(self, tag: str, mark: str = "", text: str = ""):
         self.tag, self.mark, self.text = tag, mark, text
         self.children: list[Node] = []
-        self.size = 1
 
 
 def parse(page: str) -> Node:
     """The element tree of ``page``; missing and stray end tags are forgiven as browsers do."""
     root = Node("html")
     stack = [root]
+    too_deep: Counter[str] = Counter()
     at = 0
 
     def close(tags: tuple[str, ...], stop: tuple[str, ...]) -> None:
@@ -79,6 +84,9 @@ def parse(page: str) -> Node:
         if not tag:
             continue
         tag = tag.lower()
+        if end and too_deep[tag]:
+            too_deep[tag] -= 1
+            continue
         if end:
             close((tag,), ("article", "main", "body") if tag in _INLINE or tag == "p" else ())
             continue
@@ -88,31 +96,83 @@ def parse(page: str) -> Node:
             close(("p",), ("article", "section", "div", "li", "td", "th", "blockquote", "aside", "button"))
         if tag in ("li", "dt", "dd", "tr", "td", "th", "option"):
             close((tag,) if tag not in ("dt", "dd", "td", "th") else ("dt", "dd") if tag[0] == "d" else ("td", "th"), ("ul", "ol", "dl", "table"))
-        node = Node(tag, " ".join(filter(None, (x for m in _MARK.findall(rest) for x in m))) if "=" in rest else "")
+        node = Node(tag, "\n".join(filter(None, (x for m in _MARK.findall(rest) for x in m))) if "=" in rest else "")
         stack[-1].children.append(node)
         if tag in _RAW:
             stop = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = stop.end() if stop else len(page)
         elif tag not in _VOID and not rest.endswith("/"):
-            stack.append(node)
+            if len(stack) < MOST_LEVELS:
+                stack.append(node)
+            else:
+                too_deep[tag] += 1
     add_text(page[at:])
     return root
 
 
-def _measure(node: Node) -> int:
-    for child in node.children:
-        node.size += _measure(child)
-    return node.size
+#: Matched pairs below two nodes, by their ids.
+Scores = dict[tuple[int, int], int]
 
 
 def _alike(a: Node, b: Node) -> bool:
     return a.tag == b.tag and a.mark == b.mark
 
 
-def match(a: Node, b: Node, pairs: list[tuple[Node, Node]] | None = None) -> int:
+def _content(node: Node) -> int:
+    """A hash of all that ``node`` holds."""
+    return hash((node.tag, node.mark, node.text.strip(), *map(_content, node.children)))
+
+
+def _anchors(left: list[Node], right: list[Node]) -> list[tuple[int, int]]:
+    """Places of siblings whose content occurs once on either side, in the longest common order."""
+    sides = [list(map(_content, side)) for side in (left, right)]
+    once = [{x for x, n in Counter(side).items() if n == 1} for side in sides]
+    place = {x: j for j, x in enumerate(sides[1]) if x in once[1]}
+    common = [(i, place[x]) for i, x in enumerate(sides[0]) if x in once[0] and x in place]
+    ends: list[int] = []
+    last: list[int] = []
+    before: list[int] = []
+    for n, (_, j) in enumerate(common):
+        length = bisect_left(ends, j)
+        before.append(last[length - 1] if length else -1)
+        ends[length : length + 1], last[length : length + 1] = [j], [n]
+    found, n = [], last[-1] if last else -1
+    while n >= 0:
+        found.append(common[n])
+        n = before[n]
+    return found[::-1]
+
+
+def _match_in_order(left: list[Node], right: list[Node], known: Scores, pairs: list[tuple[Node, Node]] | None) -> int:
+    """Match each sibling with the next one of its kind that is left, however far on."""
+    places: dict[tuple[str, str], list[int]] = {}
+    for j, y in enumerate(right):
+        places.setdefault((y.tag, y.mark), []).append(j)
+    total, at = 0, 0
+    for x in left:
+        same = places.get((x.tag, x.mark), [])
+        if (k := bisect_left(same, at)) < len(same):
+            total, at = total + match(x, right[same[k]], known, pairs), same[k] + 1
+    return total
+
+
+def _match_long(left: list[Node], right: list[Node], known: Scores, pairs: list[tuple[Node, Node]] | None) -> int:
+    """Match long sibling lists piece by piece between siblings with equal content."""
+    total, i, j = 0, 0, 0
+    for x, y in [*_anchors(left, right), (len(left), len(right))]:
+        a, b = left[i:x], right[j:y]
+        total += (_match_siblings if len(a) * len(b) <= MATCH_CELLS else _match_in_order)(a, b, known, pairs)
+        if x < len(left):
+            total += match(left[x], right[y], known, pairs)
+        i, j = x + 1, y + 1
+    return total
+
+
+def match(a: Node, b: Node, known: Scores, pairs: list[tuple[Node, Node]] | None = None) -> int:
     """Simple tree matching: most node pairs with equal tags, parents and order kept.
 
-    Fills ``pairs`` with the nodes that are matched.
+    Fills ``pairs`` with the nodes that are matched. ``known`` keeps the results of nodes
+    already compared, so that none are compared twice.
     """
     if not _alike(a, b):
         return 0
@@ -121,14 +181,16 @@ def match(a: Node, b: Node, pairs: list[tuple[Node, Node]] | None = None) -> int
     left, right = a.children, b.children
     if not left or not right:
         return 1
-    if len(left) * len(right) > MATCH_CELLS:
-        total, at = 1, 0
-        for x in left:
-            step = next((i for i in range(at, min(at + 20, len(right))) if _alike(x, right[i])), None)
-            if step is not None:
-                total, at = total + match(x, right[step], pairs), step + 1
-        return total
-    score = [[match(x, y) for y in right] for x in left]
+    if pairs is None and (id(a), id(b)) in known:
+        return known[id(a), id(b)]
+    found = 1 + (_match_siblings if len(left) * len(right) <= MATCH_CELLS else _match_long)(left, right, known, pairs)
+    known[id(a), id(b)] = found
+    return found
+
+
+def _match_siblings(left: list[Node], right: list[Node], known: Scores, pairs: list[tuple[Node, Node]] | None) -> int:
+    """The best matching of two sibling lists that keeps their order."""
+    score = [[match(x, y, known) for y in right] for x in left]
     best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i, row in enumerate(score):
         above, here = best[i], best[i + 1]
@@ -143,20 +205,46 @@ def match(a: Node, b: Node, pairs: list[tuple[Node, Node]] | None = None) -> int
                 j -= 1
             else:
                 i, j = i - 1, j - 1
-                match(left[i], right[j], pairs)
-    return 1 + best[-1][-1]
+                match(left[i], right[j], known, pairs)
+    return best[-1][-1]
+
+
+def _shape(page: Node) -> set[tuple[str, str, str]]:
+    """The kinds of elements in the two upper levels of a page."""
+    upper = [("", x) for x in page.children] + [(x.tag, y) for x in page.children for y in x.children]
+    return {(above, x.tag, x.mark) for above, x in upper if x.tag}
+
+
+def layouts(pages: list[Node]) -> list[list[int]]:
+    """Places of the pages that hold anything, those of one layout together."""
+    found: list[tuple[set, list[int]]] = []
+    for i, page in enumerate(pages):
+        if page.children:
+            shape = _shape(page)
+            same = next((members for other, members in found if 2 * len(shape & other) >= len(shape | other)), None)
+            if same is None:
+                found.append((shape, [i]))
+            else:
+                same.append(i)
+    return [members for _, members in found]
 
 
 def template_nodes(pages: list[Node], versions: list[int]) -> set[int]:
-    """Ids of text nodes that stay the same, at their place, in most of the aligned pages.
+    """Ids of text nodes that stay the same, at their place, in most pages of their layout.
 
     Pages with the same number in ``versions`` count once.
     """
+    return {
+        node for members in layouts(pages) for node in _constant([pages[i] for i in members], [versions[i] for i in members])
+    }
+
+
+def _constant(pages: list[Node], versions: list[int]) -> set[int]:
     reference = pages[0]
     places: dict[int, dict[str, list[tuple[int, int]]]] = {}
     for page, version in zip(pages, versions, strict=True):
         pairs: list[tuple[Node, Node]] = []
-        match(reference, page, pairs)
+        match(reference, page, {}, pairs)
         for place, node in pairs:
             if not node.tag:
                 places.setdefault(id(place), {}).setdefault(node.text.strip(), []).append((id(node), version))
@@ -176,7 +264,7 @@ def article_versions(trees: list[Node], marked: list[list[Node]]) -> list[int]:
     Marked articles are compared whole. Of other pages, texts that nearly all of them
     hold are left out first, as menus would make any two pages alike.
     """
-    texts = [[x for article in articles for x in blocks(article, set())] for articles in marked]
+    texts = [[x for article in articles for x in blocks(article, set(), True)] for articles in marked]
     plain = {i: blocks(tree, set()) for i, tree in enumerate(trees) if not marked[i]}
     spread = Counter(x for found in plain.values() for x in set(found))
     filled = sum(map(bool, plain.values()))
@@ -199,12 +287,15 @@ def article_versions(trees: list[Node], marked: list[list[Node]]) -> list[int]:
     return version.tolist()
 
 
-def _outside(node: Node) -> bool:
-    return node.tag in _OUTSIDE or bool(node.mark and _MARKED.search(node.mark))
+def _outside(node: Node, in_article: bool = False) -> bool:
+    """Whether tag or attributes say that ``node`` is no part of the text around it."""
+    if node.tag in _OUTSIDE or (node.tag == "header" and not in_article):
+        return True
+    return bool(node.mark and (_MARKED_WHOLE if in_article else _MARKED).search(node.mark))
 
 
 def _articles(node: Node) -> list[Node]:
-    """The outermost marked articles, or else the main element."""
+    """The outermost marked articles, or the main element if most of its text lies outside them."""
     found: dict[str, list[Node]] = {"article": [], "main": []}
     todo = [node]
     while todo:
@@ -217,10 +308,14 @@ def _articles(node: Node) -> list[Node]:
             if kind == "article":
                 continue
         todo.extend(reversed(node.children))
-    return found["article"] or found["main"][:1]
+    articles, main = found["article"], found["main"][:1]
+    if articles and main:
+        size = lambda nodes: sum(len(x) for node in nodes for x in blocks(node, set(), True))
+        return main if size(main) > 2 * size(articles) else articles
+    return articles or main
 
 
-def blocks(node: Node, dropped: set[int]) -> list[str]:
+def blocks(node: Node, dropped: set[int], in_article: bool = False) -> list[str]:
     """Texts of the blocks below ``node`` in page order, white space made single."""
     out: list[str] = []
     open_block: list[str] = []
@@ -237,7 +332,7 @@ def blocks(node: Node, dropped: set[int]) -> list[str]:
                     open_block.append(child.text)
             elif child.tag in ("br", "hr"):
                 open_block.append(" ")
-            elif not _outside(child):
+            elif not _outside(child, in_article):
                 inline = child.tag in _INLINE
                 if not inline:
                     end()
@@ -258,11 +353,9 @@ def extract_group(pages: list[str | None]) -> list[str]:
     texts = []
     for tree, articles in zip(trees, marked, strict=True):
         if articles:
-            found = [text for article in articles for text in blocks(article, constant) or blocks(article, set())]
+            found = [text for article in articles for text in blocks(article, constant, True) or blocks(article, set(), True)]
         else:
-            body = Node("body")
-            body.children = [x for x in tree.children if x.tag != "header"]
-            found = blocks(body, constant) or blocks(body, set())
+            found = blocks(tree, constant) or blocks(tree, set())
         texts.append("\n".join(found))
     return texts
 
@@ -270,9 +363,12 @@ def extract_group(pages: list[str | None]) -> list[str]:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars of every row of ``pages`` (page_id, url, html).
 
+    Null or empty html gives an empty text. Repeated rows each have their own result, other
+    columns are ignored, and an empty table gives no rows. Pages without a usable url count as one host.
+
     Pages are dealt out by host and a hash of page_id in ranges, so a large host is
-    shared by many tasks and a small one stays together; up to ``GROUP_PAGES``
-    neighbours of a host are aligned at a time.
+    shared by many tasks and a small one stays together; ``GROUP_PAGES``
+    neighbours of a host, and up to twice as many where it ends, are aligned at a time.
     """
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -285,9 +381,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         rows: list[tuple] = []
         for batch in batches:
             for row in batch.itertuples(index=False, name=None):
-                if rows and (row[0] != rows[0][0] or len(rows) == GROUP_PAGES):
+                if rows and row[0] != rows[0][0]:
                     yield done(rows)
                     rows = []
+                elif len(rows) == 2 * GROUP_PAGES:
+                    yield done(rows[:GROUP_PAGES])
+                    rows = rows[GROUP_PAGES:]
                 rows.append(row)
         if rows:
             yield done(rows)

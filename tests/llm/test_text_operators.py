@@ -264,6 +264,36 @@ def test_versions_of_one_article_keep_what_they_share(frame):
     assert main_text.extract_group([page(x) for x in versions + others]) == versions + others
 
 
+def test_text_inside_an_article_stays():
+    """Class names that only contain a telling word, and articles embedded in a longer main text."""
+    page = '<main><h1>T</h1><p>%s</p><div class="market share">up</div><div class="share-buttons">post</div><article>%s</article></main>'
+    assert main_text.extract_group([page % (words(30, 1), "quoted")]) == [f"T\n{words(30, 1)}\nup\nquoted"]
+    assert main_text.extract_group(["<main><p>teaser</p><article>%s</article></main>" % words(30, 1)]) == [words(30, 1)]
+
+
+def test_each_layout_has_its_own_template():
+    """Empty pages and pages of another layout in front; no page marks its article."""
+    one = "<div><header>Site</header></div><div>Home | About</div><section><p>%s</p></section>"
+    two = "<table><tr><td>Start | Contact</td><td>%s</td></tr></table><ul><li>Imprint</li></ul>"
+    texts = [words(30, i) for i in range(8)]
+    pages = [None, "", *((one, two)[i % 2] % text for i, text in enumerate(texts))]
+    assert main_text.extract_group(pages) == ["", "", *texts]
+
+
+def test_long_sibling_lists_are_aligned_to_their_ends():
+    """The menu starts after different numbers of paragraphs, far more than are compared exactly."""
+    menu = "".join(f"<p>menu {i}</p>" for i in range(30))
+    texts = [[words(6, 1000 * k + i) for i in range(150 + 70 * k)] for k in range(4)]
+    pages = ["<div>" + "".join(f"<p>{x}</p>" for x in text) + menu + "</div>" for text in texts]
+    assert main_text.extract_group(pages) == ["\n".join(text) for text in texts]
+
+
+def test_deep_and_unclosed_pages():
+    deep = "<article>" + "<div>" * 3000 + "deep" + "</div>" * 3000 + "<p>after</article><div>outside</div>"
+    assert main_text.extract_group([deep] * 3) == ["deep\nafter"] * 3
+    assert main_text.extract_group(["<div><b>x" * 20_000])[0].split("\n") == ["x"] * 20_000
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "https://a.example/x", "<p>hello"), (2, None, None), (3, "no url", "")]
     found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
