@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from docketlink.llm.hashing import mix
 
+#: Words shorter than this are spelled together, longer ones with others of up to twice their length.
 LETTERS = 12
 DISCOUNT = 2.0
 #: Log ratio from which a word counts as toxic use.
@@ -33,18 +34,25 @@ LABELLED_ROWS = 200_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def spelled(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word's beginnings, from no letter to ``LETTERS``, and which are real.
+def spelled(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hash of each word's beginnings, from no letter to the whole word, and which are real.
 
-    The end of a word counts as a letter.
+    The end of a word counts as a letter. Words of similar length come together, with
+    their places in ``words`` first.
     """
-    letters = np.array(words, dtype=f"U{LETTERS}").view(np.uint32).reshape(-1, LETTERS).astype(np.uint64)
-    states = np.zeros((len(words), LETTERS + 1), dtype=np.uint64)
-    for i in range(LETTERS):
-        states[:, i + 1] = mix(states[:, i] ^ (letters[:, i] + np.uint64(1)), 7)
-    real = np.ones(states.shape, dtype=bool)
-    real[:, 2:] = letters[:, :-1] > 0
-    return states.view(np.int64), real
+    sizes = np.array([len(x) for x in words])
+    low, width = 0, LETTERS
+    while (sizes >= low).any():
+        rows = np.flatnonzero((sizes >= low) & (sizes < width))
+        if len(rows):
+            letters = np.array([words[i] for i in rows], dtype=f"U{width}").view(np.uint32).reshape(-1, width).astype(np.uint64)
+            states = np.zeros((len(rows), width + 1), dtype=np.uint64)
+            for i in range(width):
+                states[:, i + 1] = mix(states[:, i] ^ (letters[:, i] + np.uint64(1)), 7)
+            real = np.ones(states.shape, dtype=bool)
+            real[:, 2:] = letters[:, :-1] > 0
+            yield rows, states.view(np.int64), real
+        low, width = width, 2 * width
 
 
 def count_words(rows: DataFrame) -> DataFrame:
@@ -78,14 +86,12 @@ def count_spellings(rows: DataFrame) -> DataFrame:
 
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if batch.empty:
-                continue
-            states, real = spelled(batch["word"].tolist())
-            above = np.column_stack([states[:, :1], states[:, :-1]])
-            found, first, at = np.unique(states[real], return_index=True, return_inverse=True)
-            each = real.sum(axis=1)
-            sums = {c: np.bincount(at, weights=np.repeat(batch[c].to_numpy(), each)).astype(np.int64) for c in ("toxic", "ordinary", "spread")}
-            yield pd.DataFrame({"state": found, "parent": above[real][first], **sums})
+            for rows, states, real in spelled(batch["word"].tolist()):
+                above = np.column_stack([states[:, :1], states[:, :-1]])
+                found, first, at = np.unique(states[real], return_index=True, return_inverse=True)
+                uses = {c: np.repeat(batch[c].to_numpy()[rows], real.sum(axis=1)) for c in ("toxic", "ordinary", "spread")}
+                sums = {c: np.bincount(at, weights=n).astype(np.int64) for c, n in uses.items()}
+                yield pd.DataFrame({"state": found, "parent": above[real][first], **sums})
 
     found = count_words(rows).mapInPandas(spell, "state long, parent long, toxic long, ordinary long, spread long")
     return found.groupBy("state").agg(F.max("parent").alias("parent"), *(F.sum(c).alias(c) for c in ("toxic", "ordinary", "spread")))
@@ -139,10 +145,10 @@ class _Scorer:
             if len(self._known) > 1_000_000:
                 self._known.clear()
                 new = list(set(words))
-            states, real = spelled(new)
-            at = np.minimum(np.searchsorted(self._states, states), len(self._states) - 1)
-            longest = LETTERS - np.argmax((real & (self._states[at] == states))[:, ::-1], axis=1)
-            self._known.update(zip(new, self._excess[at[np.arange(len(new)), longest]].tolist(), strict=True))
+            for rows, states, real in spelled(new):
+                at = np.minimum(np.searchsorted(self._states, states), len(self._states) - 1)
+                longest = states.shape[1] - 1 - np.argmax((real & (self._states[at] == states))[:, ::-1], axis=1)
+                self._known.update(zip([new[i] for i in rows], self._excess[at[np.arange(len(rows)), longest]].tolist(), strict=True))
         return sum(map(self._known.__getitem__, words)), len(words)
 
 
