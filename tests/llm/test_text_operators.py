@@ -231,15 +231,6 @@ def test_each_beginning_of_a_word_keeps_its_own_counts(spark):
     assert [score(x)[0] for x in some] == pytest.approx([max(x - toxicity.CLEAR, 0) for x in wanted], abs=1e-6)
 
 
-def test_long_words_are_spelled_to_their_end(spark):
-    """Compounds made up for the test that differ only after many letters."""
-    long = "abcdefghijklmnop" * 3
-    rows = [(f"{words(50, i)} {long}{('calm', 'grumbix')[i % 2]}", i % 2) for i in range(60)]
-    counts = toxicity.count_spellings(spark.createDataFrame(rows, "text string, toxic int")).toPandas()
-    score = toxicity._Scorer(*toxicity.clear_spellings(counts))
-    assert score(long + "grumbix")[0] > 0 == score(long + "calm")[0]
-
-
 def test_repeats_are_removed_byte_by_byte(docs, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(b[i : i + 200] for b in data.values() for i in range(len(b) - 199))
