@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import time
+
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docketlink.plans import extracts, linkage
 from docketlink.plans.tables import StudyTables
 from docketlink.sources.csv import csv_scan_null_tokens, csv_scan_strings, csv_scan_typed
-from docketlink.sources.sinks import csv_sink
+from docketlink.sources.sinks import csv_sink, write_and_reload
 from docketlink.streaming.incremental_extract import run_incremental_extracts
 
 
@@ -65,3 +68,15 @@ def test_incremental_extract_matches_batch(spark, data_dir, scratch_dir):
     inc_c = spark.read.parquet(f"{out}/complaints").select(*batch_c.columns)
     assert inc_v.exceptAll(batch_v).count() == 0 and batch_v.exceptAll(inc_v).count() == 0
     assert inc_c.exceptAll(batch_c).count() == 0 and batch_c.exceptAll(inc_c).count() == 0
+
+
+def test_written_table_leaves_no_shuffle_files(spark, scratch_dir):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for f in disk.getAllFiles().mkString("\n").split("\n") if (name := f.rsplit("/", 1)[-1]).startswith("shuffle_")}
+    before = shuffled()
+    rows = write_and_reload(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), f"{scratch_dir}/counts")
+    deadline = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert rows.count() == 7
