@@ -44,7 +44,8 @@ def test_study_from_csv_equals_the_queries_on_tables(spark, data_dir, scratch_di
     tables = StudyTables(spark, f"{data_dir}/odd")
     for name in SOURCES:
         csv_sink(tables.table(name), f"{scratch_dir}/{name}.csv")
-    found = {r.output: (r.n_rows, r.n_cases) for r in study_csv_run(StudyTables(spark, scratch_dir, "csv"), output=f"{scratch_dir}/out").collect()}
+    source = StudyTables(spark, scratch_dir, "csv")
+    found = {r.output: (r.n_rows, r.n_cases) for r in study_csv_run(source, output=f"{scratch_dir}/out").collect()}
     assert len(found) == len(RESULTS) == 15
     for name, query in RESULTS.items():
         rows = query(tables)
@@ -54,3 +55,5 @@ def test_study_from_csv_equals_the_queries_on_tables(spark, data_dir, scratch_di
     detail = RESULTS["coded_case_summary"](tables)
     written = csv_table(spark, f"{folder}/coded_case_summary", detail.schema)
     assert Counter(written.collect()) == Counter(detail.collect())
+    for extract in ("extract_violations", "extract_complaints"):  # written once, and read from there by later results
+        assert all(f"/{extract}/" in path for path in RESULTS[extract](source).inputFiles()), extract
