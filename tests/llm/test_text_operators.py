@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from docketlink.llm import fingerprints, main_text, mixture, near_dedup, packing, quality_rules, repeats, shards, token_files, toxicity
-from docketlink.llm.tokens import load_tokenizer
+from docketlink.llm.tokens import Encoder, load_tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, slice int, key long"
@@ -188,6 +188,22 @@ def test_token_files_and_packing(spark, docs, texts, scratch_dir):
         assert r.ids_crc32 == zlib.crc32(np.array(ids[r.doc_id][r.start : r.start + r.length], "<u4").tobytes())
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_keeps_used_words_in_bounded_memory(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    encoder, plain, rng = Encoder(path, known_words=200), load_tokenizer(path), random.Random(8)
+    parts = [*"  \n\t\r\x1c\xa0aB1½,.-_'!", "Straße", "İ", "Σ", "e\u0301", "\u0301", "'re", "$$$", "中文", "<|endoftext|>", " the", " word"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+    for i in range(50):
+        encoder.ids(f"quite often {words(40, i)}")
+        assert len(encoder._known) + len(encoder._known.older) <= 200 + 2 * 41
+        assert "often" in encoder._known
+    encoder.ids("a " + "x" * 5000)
+    assert max(map(len, encoder._known), default=0) <= 64
+
+
 def test_toxicity_on_held_out_rows(spark):
     insults = ["grumbix", "zortle", "fnordly"]
     rows = []
