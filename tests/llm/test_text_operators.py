@@ -6,10 +6,12 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from docketlink.llm import fingerprints, main_text, mixture, near_dedup, packing, quality_rules, repeats, shards, token_files, toxicity
@@ -130,6 +132,20 @@ def test_near_duplicates(docs, texts):
     assert {r.doc_id for r in near_dedup.drop_near_duplicates(docs).collect()} == set(texts) - {2, 3, 12}
 
 
+def test_comparing_a_large_block_takes_little_memory_beside_its_texts():
+    texts = [words(400, seed) for seed in range(1500)]
+    texts[-1] = texts[0]
+    block = pd.DataFrame({"doc_id": range(1500), "class_id": range(1500), "asker": False, "text": texts})
+    block["signature"] = [seed.to_bytes(2, "big") * 60 for seed in range(1500)]
+    block.loc[1499, ["asker", "signature"]] = [True, block["signature"][0]]
+    tracemalloc.start()
+    links = near_dedup._link(0.7, 0.8)(block)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links.values.tolist() == [[0, 1499]]
+    assert peak < 25 * sum(map(len, texts))
+
+
 def test_signatures_agree_as_often_as_texts_are_similar():
     a = Counter({f"w{i}": 1 + i % 4 for i in range(400)})
     b = Counter({f"w{i}": 1 + i % 3 for i in range(80, 480)})
@@ -261,6 +277,20 @@ def test_repeats_are_removed_byte_by_byte(docs, texts):
     assert repeats.without_repeats(docs).columns == docs.columns
 
 
+def _python_steps(plan) -> tuple[int, int]:
+    """Python steps in the stage that ``plan`` ends, and the most in any stage below it."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return _python_steps(plan.initialPlan())
+    below = [_python_steps(plan.children().apply(i)) for i in range(plan.children().size())]
+    here = sum(n for n, _ in below) + bool(re.search("Python|Pandas|Arrow", plan.nodeName()))
+    return 0 if "Exchange" in plan.nodeName() else here, max([here, *(most for _, most in below)])
+
+
+def test_a_task_that_removes_repeats_holds_one_python_worker(docs):
+    for found in (repeats.remove_repeats(docs), repeats.without_repeats(docs)):
+        assert _python_steps(found._jdf.queryExecution().executedPlan())[1] == 1
+
+
 def test_templates_fall_away_and_slots_stay():
     page = "<body><div>Home | About us</div><div><p>%s &amp; co<br>%s</p><p>more  %s</div><div class='comments'>hi</div><div>All rights"
     assert main_text.extract_group([page % (i, i, i) for i in "abcd"]) == [f"{i} & co {i}\nmore {i}" for i in "abcd"]
