@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
-from docketlink.llm import fingerprints, main_text, mixture, near_dedup, packing, quality_rules, repeats, shards, token_files, toxicity
+from docketlink.llm import fingerprints, main_text, mixture, near_dedup, packing, quality_rules, repeats, shards, token_files, tokens, toxicity
 from docketlink.llm.tokens import Encoder, load_tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -220,6 +220,22 @@ def test_encoder_keeps_used_words_in_bounded_memory(name):
     assert max(map(len, encoder._known), default=0) <= 64
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("together", [1, 500, 8_000_000])
+def test_encoder_shares_words_among_texts(monkeypatch, name, together):
+    monkeypatch.setattr(tokens, "LETTERS_TOGETHER", together)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    plain, rng = load_tokenizer(path), random.Random(9)
+    parts = [*" \n,.'!", ", ", "...", "\n\n", "   ", "\u3000\u3000", "word", "Word", "İ", "don't", "é", "e\u0301", "½", "7", "中文"]
+    texts = [None, "", " ", *("".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(2000)), None]
+    found = [np.frombuffer(x, "<u4").tolist() for x in Encoder(path).many(texts)]
+    assert found == [plain.encode(x or "", add_special_tokens=False).ids for x in texts]
+
+    encoder = Encoder(path)
+    assert len(list(encoder.many(["a word, (word) word; word... word"] * 50))) == 50
+    assert {x for x in encoder._known if x.startswith("word")} == {"word"}
+
+
 def test_toxicity_on_held_out_rows(spark):
     insults = ["grumbix", "zortle", "fnordly"]
     rows = []
