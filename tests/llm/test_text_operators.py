@@ -204,6 +204,17 @@ def test_token_files_and_packing(spark, docs, texts, scratch_dir):
         assert r.ids_crc32 == zlib.crc32(np.array(ids[r.doc_id][r.start : r.start + r.length], "<u4").tobytes())
 
 
+def test_planning_long_sequences_takes_little_memory():
+    lengths = np.random.default_rng(3).integers(1, 4097, 2000)
+    histogram = np.bincount(lengths, minlength=4097)
+    tracemalloc.start()
+    rows = packing.plan_packing(histogram, 4096)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (np.bincount(rows[:, 0], weights=rows[:, 2], minlength=4097) == histogram).all()
+    assert peak < 60_000_000
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_keeps_used_words_in_bounded_memory(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
