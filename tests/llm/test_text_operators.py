@@ -304,6 +304,35 @@ def test_repeats_are_removed_byte_by_byte(docs, texts):
     assert repeats.without_repeats(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("block", [1, 16])
+def test_texts_split_together_as_each_alone(block):
+    texts = [words(90, 1).encode(), b"", b"short", words(33, 2).encode(), words(400, 3).encode()]
+    text, place, first, last, name, _ = repeats.samples(texts)
+    ranges = pd.DataFrame({"text": text, "key": text + 70, "place": place, "first": first, "last": last, "name": name})
+    together = repeats.blocks(texts, ranges, block)
+    alone = [repeats.blocks([t], ranges[text == i].assign(text=0), block) for i, t in enumerate(texts)]
+    rows = lambda found: sorted(found.itertuples(index=False, name=None))
+    assert rows(together) == rows(pd.concat(alone))
+    starts = {(r.key - 70, i) for r in together.itertuples() for i in range(r.first, r.last + 1)}
+    assert starts == {(i, start) for i, t in enumerate(texts) for start in range(len(t) - 199)}
+
+
+def test_overlapping_and_touching_spans_are_joined():
+    start, stop = np.array([50, 0, 10, 90, 12]), np.array([60, 20, 50, 95, 15])
+    assert repeats.merged_spans(start, stop) == [(0, 60), (90, 95)]
+
+
+def test_repeats_among_odd_rows(spark):
+    """A row that is there twice, a text under two ids, one without an id, and texts that are null, empty or short."""
+    one, two, three = words(60, 1), words(60, 2), words(60, 3)
+    rows = [(1, one), (1, one), (2, two), (3, f"{three} {two}"), (None, three), (4, None), (4, ""), (5, "short")]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted((str(r.doc_id), r.n_bytes, bytes(r.kept), len(r.removed)) for r in found)
+    left = {one: b"", two: b"", three: b"", f"{three} {two}": b" "}
+    spans = {f"{three} {two}": 2, one: 1, two: 1, three: 1}
+    assert kept == sorted((str(i), len(t or ""), left.get(t, (t or "").encode()), spans.get(t, 0)) for i, t in rows)
+
+
 def _python_steps(plan) -> tuple[int, int]:
     """Python steps in the stage that ``plan`` ends, and the most in any stage below it."""
     if plan.nodeName() == "AdaptiveSparkPlan":
