op5_fingerprints: count the votes of a fingerprint text by text

Symptom: nearly all CPU of fingerprinting, 493 of 556 seconds per GB, went into Python workers.
Evidence: of about 305 ms per MB of text, 243 ms went into one grouped sum over the bits of all texts, which first widened every bit to four bytes.
Fix: the bits of each text are unpacked and summed on their own. Fingerprints stay the same, bit for bit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 730 -> 296 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5533 -> 1459 s, shuffle 6.83 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 49 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 368 -> 234 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -31,10 +31,9 @@ def simhash(texts: list[str | None], shingle_words: int = 5) -> np.ndarray:
     if not len(terms):
         return out
     hashes = np.stack([mix(terms, salt) for salt in range(1, BITS // 64 + 1)], axis=1)
-    votes = np.unpackbits(hashes.view(np.uint8), axis=1)
-    held = count > 0
-    sums = np.add.reduceat(votes, bounds[:-1][held], axis=0, dtype=np.int32)
-    out[held] = np.packbits(2 * sums > count[held][:, None], axis=1)
+    for i in np.flatnonzero(count):
+        votes = np.unpackbits(hashes[bounds[i] : bounds[i + 1]].view(np.uint8), axis=1)
+        out[i] = np.packbits(2 * votes.sum(axis=0, dtype=np.int32) > count[i])
     return out
 
 

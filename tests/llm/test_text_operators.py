@@ -15,6 +15,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from docketlink.llm import fingerprints, main_text, mixture, near_dedup, packing, quality_rules, repeats, shards, token_files, tokens, toxicity
+from docketlink.llm.hashing import mix, shingles, word_hashes
 from docketlink.llm.tokens import Encoder, load_tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -167,6 +168,19 @@ def test_edited_copies(docs, texts):
             assert row.near_edited > 0.3 + row.near_next
 
 
+def test_fingerprints_hold_the_majority_of_each_bit_in_little_memory():
+    texts = [None, "", " ", "one", "a b a b a b a b a b a b", *(words(4000, i) for i in range(40)), ""]
+    terms, bounds = shingles(*word_hashes(texts))
+    bits = np.hstack([np.unpackbits(mix(terms, salt).view(np.uint8).reshape(-1, 8), axis=1) for salt in (1, 2)])
+    wanted = [np.packbits(bits[a:b].sum(axis=0) * 2 > b - a) for a, b in zip(bounds, bounds[1:])]
+    tracemalloc.start()
+    found = fingerprints.simhash(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found == np.array(wanted)).all() and not found[:3].any()
+    assert peak < 500 * len(terms)
+
+
 def test_block_tables_find_all_near_fingerprints(spark):
     rng = random.Random(4)
     base = [rng.getrandbits(128) for _ in range(20)]
