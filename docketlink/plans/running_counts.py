case_count_changes: read each input once and each month's changes alone

Symptom: one run read 3.2 million rows for 0.34 million rows of cases, violations and complaints.
Evidence: each match first counts its units and then joins, and both times the tables were scanned and the latest versions worked out anew; later every month read the changes of all months.
Fix: cases, versions and complaints are written before they are matched, and changes are written by month.
Effect: at 1 GB of input CPU 1156 -> 878 s, shuffle 5.62 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 1.70 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 455 -> 455 MB; at 6 GB of input CPU 4271 -> 3117 s, shuffle 33.75 -> 23.95 GB, spill 0.01 -> 0.02 GB, read 24.75 -> 10.26 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 948 -> 981 MB; with hot keys, at 1 GB of input CPU 993 -> 760 s, shuffle 5.02 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.43 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 354 -> 354 MB.

@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.link import band_condition, unit_match_join
-from ..sources.sinks import shared_work_dir, write_and_reload
+from ..sources.sinks import shared_work_dir, write_and_reload, write_table
 from .extracts import CERTIFY_WINDOW, NOTICE_WINDOW, _between, extract_complaints
 from .linkage import ID, _with_filing_date, prepare_cases
 from .tables import StudyTables, study_query
 
 COUNTS = ("n_violations", "n_complaints")
+CHANGES = f"{ID} string, violations_change long, complaints_change long, load_month string"
 SNAPSHOT = f"{ID} string, n_violations long, n_complaints long, load_month string, violations_change long, complaints_change long, as_of string"
 
 
@@ -43,8 +44,13 @@ def count_changes(t: StudyTables, since: str | None = None) -> DataFrame:
 
     Counted are violations of class B or C open at filing in the latest version, and
     complaints within a year of filing, each once per case. With ``since``, only later months.
+
+    Each match reads both of its sides twice, to count the units and to join them, so
+    cases and events are written first.
     """
+    work = shared_work_dir(t.spark, "count-inputs")
     cases = _with_filing_date(prepare_cases(t)).where("file_date is not null").select(ID, "bbl", "std_apt", "file_date").distinct()
+    cases = write_and_reload(cases, f"{work}/cases")
     units = ["bbl", "std_apt"], ["bbl", "apartment"]
 
     seen = _arrived(t.table("code_violations"), "violation_id", since)
@@ -53,12 +59,14 @@ def count_changes(t: StudyTables, since: str | None = None) -> DataFrame:
     replaced = F.lead("load_month").over(Window.partitionBy("violation_id").orderBy("load_month"))
     counting = versions.withColumn("replaced", replaced).select("violation_id", "load_month", "replaced", "last.*").drop("loaded_at")
     counting = counting.where(F.col("violation_class").isin("B", "C") & _between("nov_issued_dt", NOTICE_WINDOW) & _between("orig_cert_by_dt", CERTIFY_WINDOW))
+    counting = write_and_reload(counting, f"{work}/violations")
     open_then = (F.col("nov_issued_dt") < F.col("file_date")) & (F.col("orig_cert_by_dt") > F.col("file_date"))
     violations = unit_match_join(cases, counting, *units, open_then).select(ID, "violation_id", "load_month", "replaced").distinct()
     steps = F.inline(F.array(F.struct("load_month", F.lit(1).alias("v")), F.struct(F.col("replaced").alias("load_month"), F.lit(-1).alias("v"))))
     violations = violations.select(ID, steps).withColumn("c", F.lit(0))
 
     received = _arrived(extract_complaints(t), "complaint_id", since).select("complaint_id", "bbl", "apartment", "rec_dt", "load_month").distinct()
+    received = write_and_reload(received, f"{work}/complaints")
     complaints = unit_match_join(cases, received, *units, band_condition(F.col("file_date"), F.col("rec_dt")))
     complaints = complaints.groupBy(ID, "complaint_id").agg(F.min("load_month").alias("load_month")).select(ID, "load_month", F.lit(0).alias("v"), F.lit(1).alias("c"))
 
@@ -84,7 +92,9 @@ def update_case_counts(t: StudyTables, folder: str) -> DataFrame | None:
     """
     table = _snapshots(t, folder)
     since = table.agg(F.max("as_of")).first()[0] if table is not None else None
-    changes = write_and_reload(count_changes(t, since), shared_work_dir(t.spark, "count-changes"))
+    by_month = shared_work_dir(t.spark, "count-changes")
+    write_table(count_changes(t, since), by_month, ["load_month"])
+    changes = t.spark.read.schema(CHANGES).parquet(by_month)
     months = [r[0] for r in changes.select("load_month").distinct().orderBy("load_month").collect()]
     for month in months:
         now = changes.where(F.col("load_month") == month)

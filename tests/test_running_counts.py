@@ -8,7 +8,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from docketlink.functions.dates import parse_date_ymd
-from docketlink.plans import extracts, linkage
+from docketlink.operators.link import unit_match_join
+from docketlink.plans import extracts, linkage, running_counts
 from docketlink.plans.running_counts import case_count_changes
 from docketlink.plans.tables import StudyTables
 from docketlink.sources.tables import SCHEMAS
@@ -78,3 +79,30 @@ def test_a_replaced_version_stops_counting(spark, scratch_dir):
         t.override(f"table:{name}", spark.createDataFrame(values, SCHEMAS[name]))
     found = case_count_changes(t, folder=f"{scratch_dir}/counts").orderBy("load_month").collect()
     assert [tuple(r)[1:] for r in found] == [("2016-05", 1, 0, 1, 0), ("2016-07", 0, 0, -1, 0), ("2016-08", 0, 1, 0, 1)]
+
+
+def test_each_match_reads_written_tables_and_odd_rows_change_nothing(spark, scratch_dir, monkeypatch):
+    """Made-up rows, among them copies and rows without a building, unit, date or time of arrival."""
+    sides = []
+
+    def match(cases, events, *rest):
+        sides.extend([cases, events])
+        return unit_match_join(cases, events, *rest)
+
+    monkeypatch.setattr(running_counts, "unit_match_join", match)
+    day, at = dt.date, dt.datetime(2016, 5, 9)
+    violation = lambda i, bbl, unit, issued, loaded: (i, bbl, unit, "C", issued, day(2016, 12, 1), "OPEN", "x", loaded)
+    issued = day(2016, 1, 1)
+    rows = {
+        "court_cases": [("LT-1", bbl, "1 TEST ST APT 2A", "x", None, None, "A", None, filed, None) for bbl, filed in (("1", "2016-06-15"), ("1", "2016-06-15"), ("1", None), (None, "2016-06-15"))],
+        "case_fixes": [],
+        "code_violations": [violation(1, "1", "2A", issued, at)] * 2 + [violation(2, None, "2A", issued, at), violation(3, "1", None, issued, at), violation(4, "1", "2A", None, at), violation(5, "1", "2A", issued, None)],
+        "tenant_complaints": [(1, "1", "2A", "6/15/16", "x", "x", at), (2, "1", None, "6/15/16", "x", "x", at), (3, "1", "2A", None, "x", "x", at), (4, "1", "2A", "6/15/16", "x", "x", None)],
+    }
+    t = StudyTables(spark, "unused")
+    for name, values in rows.items():
+        t.override(f"table:{name}", spark.createDataFrame(values, SCHEMAS[name]))
+    found = case_count_changes(t, folder=f"{scratch_dir}/counts").collect()
+    assert [tuple(r)[1:] for r in found] == [("2016-05", 1, 1, 1, 1)]
+    plans = [side._jdf.queryExecution().executedPlan().toString() for side in sides]
+    assert len(plans) == 4 and all("Scan parquet" in p and "Exchange" not in p for p in plans)
